@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import components as cc
 from ..operators import graph as gr
 from ..operators import influence as inf
+from ..operators import reach, sequence
 from ..operators.iterate import materialize
 from ..operators.pagerank import pagerank, top_ranked
 from ..session import run_folder
@@ -189,3 +190,88 @@ def popular_reviews(spark: SparkSession, folder: str, threshold: int = 200) -> D
     return inf.popular_reviews(_reviews(spark, folder), threshold).select(
         "review_id", "business_id", "user_id")
 
+
+
+def two_hop_path_count(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.two_hop_path_count(FriendNetwork.load(spark, folder, job="two-hop-paths").graph)
+
+
+def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.two_hop_reach(FriendNetwork.load(spark, folder, job="two-hop-reach").graph)
+
+
+def two_hop_audience(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.two_hop_audience(FriendNetwork.load(spark, folder, job="two-hop-audience").graph)
+
+
+def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.approx_two_hop_reach(FriendNetwork.load(spark, folder, job="approx-reach").graph)
+
+
+def top_ranked_reach(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Walk counts and distinct reach, inside the largest component, of its k best-ranked members."""
+    net = FriendNetwork.load(spark, folder, job="top-reach")
+    seeds = top_ranked(net.largest_scores(), k).select("rank", "id")
+    seeds = materialize(spark, seeds, f"{net.state}/top_seeds")
+    counts = reach.walks_and_reach(net.largest(), seeds)
+    return seeds.join(counts, "id").select("rank", "id", "paths", "reach")
+
+
+def _saved_picks(net: FriendNetwork, threshold: int) -> DataFrame:
+    """The flagship's picks, written once and read back by the evaluation jobs."""
+    scored = scored_reviews_of(net, _reviews(net.spark, net.folder), threshold)
+    picks = inf.best_reviewers(scored.select("business_id", "user_id", "pagerank"))
+    return materialize(net.spark, picks, f"{net.state}/picks")
+
+
+def pick_audience(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    net = FriendNetwork.load(spark, folder, job="pick-audience")
+    picks = _saved_picks(net, threshold).select(F.col("user_id").alias("id")).distinct()
+    return reach.two_hop_audience(net.graph, picks).withColumnRenamed("id", "user_id")
+
+
+def sample_members(spark: SparkSession, folder: str, trials: int = 1000) -> DataFrame:
+    """One uniformly drawn member per trial, reproducible from the trial number."""
+    vertices = read_table(spark, folder, "members").select(F.col("user_id").alias("id")).distinct()
+    numbered = spark.range(trials).select(F.col("id").alias("trial"))
+    return sequence.sample_by_trial(vertices, numbered).select("trial", "id")
+
+
+def reach_vs_random(net: FriendNetwork, picks: DataFrame) -> DataFrame:
+    """[trial, business_id, user_id, reach, random_id, random_reach, won] for saved picks.
+
+    Trials are numbered by (business_id, user_id); each draws a random member
+    with ``md5_draw``. Both seed sets go through one two-hop expansion over
+    the whole graph, so the job count is fixed whatever the number of picks.
+    """
+    trials = sequence.number_rows(picks.select("business_id", "user_id"),
+                                  ["business_id", "user_id"], out="trial")
+    drawn = sequence.sample_by_trial(net.graph.vertices, trials, out="random_id")
+    drawn = materialize(net.spark, drawn, f"{net.state}/trials_drawn")
+    seeds = (drawn.select(F.col("user_id").alias("id"))
+             .union(drawn.select(F.col("random_id").alias("id"))).distinct())
+    reached = reach.two_hop_reach(net.graph, seeds)
+    mine = reached.select(F.col("id").alias("user_id"), "reach")
+    theirs = reached.select(F.col("id").alias("random_id"), F.col("reach").alias("random_reach"))
+    return (drawn.join(mine, "user_id", "left").join(theirs, "random_id", "left")
+            .select("trial", "business_id", "user_id",
+                    F.coalesce("reach", F.lit(0)).cast("long").alias("reach"),
+                    "random_id",
+                    F.coalesce("random_reach", F.lit(0)).cast("long").alias("random_reach"))
+            .withColumn("won", F.col("reach") > F.col("random_reach")))
+
+
+def influencer_vs_random(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    net = FriendNetwork.load(spark, folder, job="vs-random")
+    trials = reach_vs_random(net, _saved_picks(net, threshold))
+    return materialize(spark, trials, f"{net.state}/trials")
+
+
+def win_count(trials: DataFrame) -> DataFrame:
+    """[wins, trials]: exactly one row, zeros when there is no trial."""
+    return trials.agg(F.coalesce(F.sum(F.col("won").cast("long")), F.lit(0)).cast("long").alias("wins"),
+                      F.count(F.lit(1)).alias("trials"))
+
+
+def influencer_win_count(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    return win_count(influencer_vs_random(spark, folder, threshold))
