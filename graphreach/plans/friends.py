@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import community as cm
 from ..operators import components as cc
 from ..operators import graph as gr
 from ..operators import influence as inf
@@ -275,3 +276,88 @@ def win_count(trials: DataFrame) -> DataFrame:
 
 def influencer_win_count(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
     return win_count(influencer_vs_random(spark, folder, threshold))
+
+
+def _undirected_keyed(net: FriendNetwork) -> tuple[DataFrame, DataFrame]:
+    """The friend graph as one keyed undirected graph: [g, v] and [g, src, dst], src < dst."""
+    vertices = net.graph.vertices.select(F.lit("friends").alias("g"), F.col("id").alias("v"))
+    edges = gr.undirected_edges(net.graph.edges).select(F.lit("friends").alias("g"), "src", "dst")
+    return vertices, materialize(net.spark, edges, f"{net.state}/undirected_edges")
+
+
+def friend_link_betweenness(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
+    """Exact edge betweenness of every friendship of the undirected friend graph."""
+    net = FriendNetwork.load(spark, folder, job="link-betweenness")
+    vertices, edges = _undirected_keyed(net)
+    _, edge_scores = cm.batched_brandes(vertices, edges, f"{net.state}/brandes", batches)
+    return edge_scores.select("src", "dst", "betweenness")
+
+
+def sampled_sources(vertices: DataFrame, sample: int) -> DataFrame:
+    """A reproducible sample of ``sample`` source vertices: the smallest md5 of the id."""
+    return (vertices.orderBy(F.md5(F.col("v").cast("string")), "v").limit(sample)
+            .select("g", F.col("v").alias("s")))
+
+
+def friend_vertex_betweenness_sampled(spark: SparkSession, folder: str, sample: int = 100) -> DataFrame:
+    """Estimated vertex betweenness (ordered pairs) from ``sample`` source members.
+
+    Each source's dependencies are exact; their sum is scaled by V / sample
+    (Brandes and Pich 2007), which is unbiased for uniformly drawn sources.
+    """
+    net = FriendNetwork.load(spark, folder, job="sampled-betweenness")
+    vertices, edges = _undirected_keyed(net)
+    n = vertices.count()
+    chosen = materialize(spark, sampled_sources(vertices, sample), f"{net.state}/sources")
+    k = chosen.count()
+    vertex_scores, _ = cm.brandes(vertices, edges, f"{net.state}/brandes", chosen)
+    scale = float(n) / k if k else 0.0
+    return vertex_scores.select(F.col("v").alias("id"), (F.col("betweenness") * scale).alias("betweenness"))
+
+
+def friend_component_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """[components, modularity] of the undirected friend graph split into its components."""
+    net = FriendNetwork.load(spark, folder, job="friend-modularity")
+    vertices, edges = _undirected_keyed(net)
+    labels = net.components().select(F.lit("friends").alias("g"), F.col("id").alias("v"),
+                                     F.col("component").alias("community"))
+    scored = cm.modularity(vertices, edges, labels)
+    return scored.select(F.col("clusters").cast("long").alias("components"), "modularity")
+
+
+def friend_girvan_newman(spark: SparkSession, folder: str, max_rounds: int = 3,
+                         state: str | None = None) -> DataFrame:
+    """Girvan-Newman on the whole undirected friend graph, best of rounds 0..max_rounds.
+
+    Each round scores every remaining edge with the join-based Brandes
+    search, removes all edges tied for the top score (10 decimals), and
+    labels the components again. Modularity uses the original graph. Exact
+    Girvan-Newman needs up to one round per edge, so large graphs run a
+    bounded number of rounds; the result is the best partition among them.
+    Returns [id, community, round, modularity].
+    """
+    net = FriendNetwork.load(spark, folder, state, job="friend-girvan-newman")
+    vertices, original = _undirected_keyed(net)
+    levels = []
+    edges = original
+    labels = net.components().select(F.lit("friends").alias("g"), F.col("id").alias("v"),
+                                     F.col("component").alias("community"))
+    for r in range(0, max_rounds + 1):
+        if r > 0:
+            if edges.isEmpty():
+                break
+            _, scores = cm.brandes(vertices, edges, f"{net.state}/round-{r:03d}/brandes")
+            cut = cm.max_betweenness_edges(scores)
+            edges = materialize(spark, edges.join(cut.select("g", "src", "dst"), ["g", "src", "dst"], "left_anti"),
+                                f"{net.state}/round-{r:03d}/edges")
+            comp = cc.connected_components(
+                gr.Graph(net.graph.vertices, edges.select("src", "dst")), f"{net.state}/round-{r:03d}/components")
+            labels = materialize(spark, comp.select(F.lit("friends").alias("g"), F.col("id").alias("v"),
+                                                    F.col("component").alias("community")),
+                                 f"{net.state}/round-{r:03d}/labels")
+        score = cm.modularity(vertices, original, labels).select("modularity").first()[0]
+        levels.append((r, score, labels))
+    best = max(levels, key=lambda t: (round(t[1], 10) if t[1] is not None else float("-inf"), -t[0]))
+    r, score, labels = best
+    return labels.select(F.col("v").alias("id"), F.col("community"),
+                         F.lit(r).cast("int").alias("round"), F.lit(score).cast("double").alias("modularity"))
