@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import rounded_score
+
 THRESHOLDS = (0, 20, 100, 200, 500, 1000)  # popularity thresholds profiled for choosing one
 
 
@@ -64,7 +66,7 @@ def best_reviewers(scored: DataFrame, score: str = "pagerank", decimals: int | N
     Each tied reviewer appears once, however many reviews they wrote.
     """
     def key(c):
-        return F.round(F.col(c), decimals) if decimals is not None else F.col(c)
+        return rounded_score(c, decimals)
 
     best = scored.groupBy("business_id").agg(F.max(key(score)).alias("_best"))
     tied = (scored.join(best, "business_id")

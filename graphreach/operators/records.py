@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import any_null, composite_key
 from .iterate import path_exists
 
 
@@ -22,24 +23,11 @@ def latest_versions(df: DataFrame, key: str | list[str], order_by: list[str]) ->
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def composite_key(cols: list[str], sep: str = ",") -> F.Column:
-    """Text key joining the columns with ``sep``; a null part makes the key null.
-
-    ``concat`` (not ``concat_ws``) so that a missing part is never silently skipped.
-    """
-    parts = []
-    for i, c in enumerate(cols):
-        if i:
-            parts.append(F.lit(sep))
-        parts.append(F.col(c).cast("string"))
-    return F.concat(*parts)
-
-
 def key_by_pair(df: DataFrame, keys: list[str], value: str, order_by: list[str]) -> DataFrame:
     """[key, value]: value of the latest row per composite key; null key parts raise."""
     checked = df.withColumn(
         "key",
-        F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in keys]) == 1,
+        F.when(any_null(keys),
                F.raise_error(F.lit(f"null key part in {keys}")).cast("string"))
         .otherwise(composite_key(keys)))
     return (checked.groupBy("key")

@@ -11,10 +11,11 @@ blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.columns import md5_draw
 from ..session import checkpoint_root, shuffle_partitions
 
 _BLOCK = "_block"
@@ -64,14 +65,6 @@ def number_rows(df: DataFrame, order_by: list[str], out: str = "position",
             .select(*df.columns, (F.col("before") + local).cast("long").alias(out)))
 
 
-def md5_draw(trial: Column | str, modulus: int | Column) -> Column:
-    """Reproducible draw for a trial number: first 8 hex digits of md5(decimal text) mod modulus."""
-    t = F.col(trial) if isinstance(trial, str) else trial
-    h = F.conv(F.substring(F.md5(t.cast("string")), 1, 8), 16, 10).cast("long")
-    m = F.lit(modulus) if isinstance(modulus, int) else modulus
-    return F.pmod(h, m.cast("long"))
-
-
 def sample_by_trial(vertices: DataFrame, trials: DataFrame, trial_col: str = "trial",
                     out: str = "id") -> DataFrame:
     """For each trial row, the vertex at position md5_draw(trial) mod V in ascending id order.

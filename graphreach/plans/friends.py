@@ -248,7 +248,8 @@ def reach_vs_random(net: FriendNetwork, picks: DataFrame) -> DataFrame:
     trials = sequence.number_rows(picks.select("business_id", "user_id"),
                                   ["business_id", "user_id"], out="trial")
     drawn = sequence.sample_by_trial(net.graph.vertices, trials, out="random_id")
-    drawn = materialize(net.spark, drawn, f"{net.state}/trials_drawn")
+    drawn.write.mode("overwrite").parquet(f"{net.state}/trials_drawn")
+    drawn = net.spark.read.parquet(f"{net.state}/trials_drawn")
     seeds = (drawn.select(F.col("user_id").alias("id"))
              .union(drawn.select(F.col("random_id").alias("id"))).distinct())
     reached = reach.two_hop_reach(net.graph, seeds)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphreach.operators import records as rec
-from graphreach.operators.sequence import md5_draw, number_rows, prefix_sum, sample_by_trial
+from graphreach.functions.columns import md5_draw
+from graphreach.operators.sequence import number_rows, prefix_sum, sample_by_trial
 from graphreach.sources import files as io
 from graphreach.sources import text_graphs as tg
 from graphreach.sources import typed_tables as tt
