@@ -14,7 +14,7 @@ column's own order (binary text order for strings).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import Graph, induced_subgraph, undirected_edges
@@ -40,10 +40,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return lower.union(m.select(F.col("m").alias("x"), F.col("y"))).distinct()
 
 
-def _same_set(spark: SparkSession, a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every y has one x and no x is itself a y: each component is a star.
+
+    Such an edge set is a fixed point of both star operations, and each star's
+    centre is its component's smallest vertex, so the rounds can stop.
+    """
+    if not e.groupBy("y").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).isEmpty():
         return False
-    return a.join(b, ["x", "y"], "left_anti").isEmpty()
+    centres = e.select("x").distinct()
+    leaves = e.select(F.col("y").alias("x")).distinct()
+    return centres.join(leaves, "x", "left_semi").isEmpty()
 
 
 def connected_components(g: Graph, state_folder: str, max_rounds: int = 200) -> DataFrame:
@@ -62,16 +69,15 @@ def connected_components(g: Graph, state_folder: str, max_rounds: int = 200) ->
         last = 0
     else:
         edges = store.load(last)
-    converged = bool((store.meta(last) or {}).get("converged"))
+    converged = bool((store.meta(last) or {}).get("converged")) or _is_star_forest(edges)
     k = last
     while not converged:
         if k >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         k += 1
-        nxt = store.save(k, _small_star(_large_star(edges)), meta=None)
-        converged = _same_set(spark, nxt, edges)
+        edges = store.save(k, _small_star(_large_star(edges)), meta=None)
+        converged = _is_star_forest(edges)
         store.save_meta(k, {"converged": converged})
-        edges = nxt
     # Converged: every edge (x, y) links a leaf y to its component's smallest vertex x.
     labels = edges.groupBy(F.col("y").alias("id")).agg(F.min("x").alias("component"))
     return (g.vertices.select("id")

@@ -55,13 +55,14 @@ def pagerank(g: Graph, state_folder: str, reset: float = 0.01, iterations: int =
     else:
         ranks = store.load(last)
     for k in range(last + 1, iterations + 1):
-        incoming = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("pagerank") * F.col("n") / F.col("out")).alias("s")))
-        nxt = (ranks.select("id")
-               .join(incoming, "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
-                       .alias("pagerank")))
+        # Every vertex contributes a zero row, so one group-by over the union
+        # gives all vertices their new rank: no separate join back to the
+        # vertex table, one shuffle fewer per round.
+        shares = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
+                  .select(F.col("dst").alias("id"), (F.col("pagerank") * F.col("n") / F.col("out")).alias("c")))
+        zeros = ranks.select("id", F.lit(0.0).alias("c"))
+        nxt = (shares.union(zeros).groupBy("id")
+               .agg((F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("pagerank")))
         ranks = store.save(k, nxt)
     if edges is not None:
         edges.unpersist()
