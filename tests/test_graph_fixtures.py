@@ -187,3 +187,15 @@ def test_reachable_sets_are_symmetric(spark, scratch):
     comps = cm.keyed_components(vertices, edges, scratch)
     pairs = {(r.start, r.v) for r in cm.reachable_sets(comps).collect()}
     assert pairs == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 3), (3, 4), (4, 3), (4, 4), (5, 5)}
+
+
+def test_pagerank_hub_buckets_change_nothing(spark, scratch):
+    hub = [(0, i) for i in range(1, 40)] + [(i, 0) for i in range(1, 40, 3)] + [(5, 7), (7, 5), (9, 0)]
+    g = gr.build_graph(edges_df(spark, hub))
+    plain = as_dict(pagerank(g, f"{scratch}/plain"), "id", "pagerank")
+    split = as_dict(pagerank(g, f"{scratch}/split", per_bucket=4), "id", "pagerank")
+    assert split == pytest.approx(plain)
+    text = edges_df(spark, hub, as_text=True)
+    a = as_dict(edge_list_pagerank(text, f"{scratch}/el1"), "id", "rank")
+    b = as_dict(edge_list_pagerank(text, f"{scratch}/el2", per_bucket=3), "id", "rank")
+    assert a == pytest.approx(b)
