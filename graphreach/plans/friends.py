@@ -286,10 +286,19 @@ def _undirected_keyed(net: FriendNetwork) -> tuple[DataFrame, DataFrame]:
     return vertices, materialize(net.spark, edges, f"{net.state}/undirected_edges")
 
 
-def friend_link_betweenness(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
-    """Exact edge betweenness of every friendship of the undirected friend graph."""
+SOURCES_PER_BATCH = 4096  # breadth-first searches run together; bounds the search state to this many x V rows
+
+
+def friend_link_betweenness(spark: SparkSession, folder: str, batches: int | None = None) -> DataFrame:
+    """Exact edge betweenness of every friendship of the undirected friend graph.
+
+    Sources are searched in batches of about ``SOURCES_PER_BATCH`` so that a
+    level's state never exceeds (batch size) x (vertices) rows.
+    """
     net = FriendNetwork.load(spark, folder, job="link-betweenness")
     vertices, edges = _undirected_keyed(net)
+    if batches is None:
+        batches = max(1, -(-vertices.count() // SOURCES_PER_BATCH))
     _, edge_scores = cm.batched_brandes(vertices, edges, f"{net.state}/brandes", batches)
     return edge_scores.select("src", "dst", "betweenness")
 

@@ -47,7 +47,11 @@ def _single_part_to_file(spark: SparkSession, parts_uri: str, file_uri: str, suf
 
 def write_single_csv(df: DataFrame, file_uri: str, header: bool = True,
                      order_by: list[str] | None = None) -> str:
-    """Deliver a result as exactly one CSV file at ``file_uri``."""
+    """Deliver a result as exactly one CSV file at ``file_uri``.
+
+    Only the final, reduced result (one row per business, say) goes through
+    the single writer task; everything upstream stays parallel.
+    """
     spark = df.sparkSession
     parts_uri = file_uri + ".parts"
     one = df.repartition(1)

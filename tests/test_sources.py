@@ -180,3 +180,27 @@ def test_number_rows_and_draws(spark):
         assert drawn[t] == order[h % 5]
     assert spark.range(1).select(md5_draw(F.lit(0), 7).alias("x")).first().x == int(
         hashlib.md5(b"0").hexdigest()[:8], 16) % 7
+
+
+def test_csv_round_trip_keeps_text_ids(spark, scratch):
+    from pyspark.sql import types as T
+
+    rows = [("007", "7", 1.5), ("-x_Y", "0012", None)]
+    schema = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType()),
+                           T.StructField("w", T.DoubleType())])
+    df = spark.createDataFrame(rows, schema)
+    io.write_csv(df, f"{scratch}/parts", header=True)
+    back = io.read_csv(spark, f"{scratch}/parts", schema=schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    saved = f"{scratch}/scores"
+    df.write.parquet(saved)
+    from graphreach.sources.tables import read_parquet
+    assert sorted(read_parquet(spark, saved).collect()) == sorted(df.collect())
+
+
+def test_edge_list_text_file(spark, scratch):
+    path = f"{scratch}/edges.txt"
+    with open(path, "w") as f:
+        f.write("1 2\n2\t3\n# note\n\n007 7 0.5\n")
+    got = sorted((r.src, r.dst) for r in tg.read_edge_list(spark, path).collect())
+    assert got == [("007", "7"), ("1", "2"), ("2", "3")]
