@@ -4,9 +4,8 @@ A table has no order, so these operators split the ordered key range into
 contiguous blocks with ``repartitionByRange``, pin that split with a
 reliable checkpoint (range sampling could choose other bounds if a stage
 were recomputed), and combine a per-block pass with the totals of the
-blocks before it. Only one row per block ever travels to the driver side of
-a join, so the broadcast of block offsets has a fixed size: the number of
-blocks.
+blocks before it. The only broadcast is the table of block offsets, whose
+size is fixed by the number of blocks, not by the data.
 """
 
 from __future__ import annotations

@@ -29,12 +29,12 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 
 def business_key_records(businesses: DataFrame) -> DataFrame:
     """Training business records keyed by business_id, the latest version winning."""
-    training = businesses.filter(F.col("split") == "training")
+    training = businesses.filter(F.col("split") == "training").select(*BUSINESS_FIELDS, "updated_at")
     return rec.latest_versions(training, "business_id", ["updated_at"]).select(*BUSINESS_FIELDS)
 
 
 def member_key_records(members: DataFrame) -> DataFrame:
-    training = members.filter(F.col("split") == "training")
+    training = members.filter(F.col("split") == "training").select(*MEMBER_FIELDS, "updated_at")
     return rec.latest_versions(training, "user_id", ["updated_at"]).select(*MEMBER_FIELDS)
 
 
@@ -125,7 +125,8 @@ def current_members(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def review_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    latest = rec.latest_versions(read_table(spark, folder, "businesses"), "business_id", ["updated_at"])
+    declared = read_table(spark, folder, "businesses").select("business_id", "review_count", "updated_at")
+    latest = rec.latest_versions(declared, "business_id", ["updated_at"])
     return inf.declared_count_mismatch(latest, read_table(spark, folder, "business_reviews"))
 
 

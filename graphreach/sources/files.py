@@ -38,13 +38,22 @@ def _single_part_to_file(spark: SparkSession, parts_uri: str, file_uri: str, suf
               and s.getPath().getName().endswith(suffix)]
     if len(chosen) != 1:
         raise RuntimeError(f"expected one part file in {parts_uri}, found {len(chosen)}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(chosen[0], target):
-        raise RuntimeError(f"could not move {chosen[0]} to {file_uri}")
+    # An atomic rename that replaces an earlier delivery of the same file.
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(chosen[0], target, _rename_options(jvm, overwrite))
+    # The parts folder was written by this call; nothing else is in it.
     remove_path(spark, parts_uri)
 
 
+def _rename_options(jvm, option):
+    array = jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
+    array[0] = option
+    return array
+
+
 def write_single_csv(df: DataFrame, file_uri: str, header: bool = True,
                      order_by: list[str] | None = None) -> str:
     """Deliver a result as exactly one CSV file at ``file_uri``.

@@ -36,3 +36,13 @@ def test_largest_component_ranking_plan_is_bounded(spark):
     text = plan_text(df)
     assert "Window" not in text  # per-business steps are group-bys and joins, not windows
     assert df.count() > 0
+
+
+def test_latest_version_jobs_read_only_needed_columns(spark):
+    from graphreach.plans import records as rc
+
+    text = plan_text(rc.review_count_mismatch(spark, table_folder("sf0.001")))
+    assert "ReadSchema: struct<business_id:string,review_count:bigint,updated_at:timestamp>" in text
+    keyed = plan_text(rc.business_key_records(
+        spark.read.parquet(table_folder("sf0.001") + "/businesses.parquet")))
+    assert "PushedFilters: [IsNotNull(split), EqualTo(split,training)]" in keyed

@@ -22,6 +22,7 @@ from graphreach.sources.tables import SCHEMAS
 
 
 def test_link_lines(spark):
+    # Made-up edge-list lines, deliberately malformed in the ways raw files are.
     lines = ["1 2", "3\t4", "5   6", "7 8  ", " 9 10 2.5", "11 12\r", "0012 12", "", "13", "# 1 2", "  ", "14 14"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [(r.src, r.dst) for r in tg.parse_link_lines(df).collect()]
@@ -33,6 +34,7 @@ def test_link_lines(spark):
 
 
 def matrix_files(spark):
+    # Made-up matrix files; the "bad-" ones are deliberately malformed.
     files = [
         ("ok-crlf", "3\r\n0 1 0\r\n1 0 1\r\n0 1 0\r\n"),
         ("ok-odd", "3\n0 1 0 \n0 1 1\n0 0 0\n\n"),       # asymmetric (1,2)/(2,1) etc., diagonal at 2
