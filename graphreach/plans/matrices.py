@@ -35,6 +35,10 @@ class MatrixGraphs:
         files = read_table(spark, folder, "adjacency_files")
         state = state or run_folder(spark, job)
         parsed = materialize(spark, tg.parse_adjacency_matrices(files), f"{state}/parsed")
+        # Malformed files are set aside with the reason; accepted files with
+        # asymmetric or diagonal cells are reported.
+        materialize(spark, tg.malformed_matrix_files(files), f"{state}/quarantine")
+        materialize(spark, tg.matrix_cell_report(parsed), f"{state}/cell_report")
         vertices = tg.matrix_vertices(parsed).select(F.col("file_name").alias("g"), F.col("vertex").alias("v"))
         edges = tg.matrix_edges(parsed).select(F.col("file_name").alias("g"), "src", "dst")
         return cls(spark, state, parsed, vertices, materialize(spark, edges, f"{state}/edges"))

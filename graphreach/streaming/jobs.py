@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..operators.iterate import path_exists
+from ..operators.iterate import path_exists, remove_path
 from ..sources.tables import SCHEMAS
 
 BATCH = "batch"
@@ -147,35 +147,53 @@ ALERT_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
                              T.StructField("crossed_at", T.TimestampType())])
 
 
+def _generations(spark: SparkSession, uri: str) -> list[int]:
+    """Batch ids of the committed generations under ``uri``."""
+    if not path_exists(spark, uri):
+        return []
+    from ..operators.iterate import _fs_and_path
+
+    fs, path = _fs_and_path(spark, uri)
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH}=") and path_exists(spark, f"{uri}/{name}/_SUCCESS"):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def _alert_writer(out: str, threshold: int) -> Callable[[DataFrame, int], None]:
     """Per batch: advance each business's distinct-review count and flag the crossing review.
 
-    Counts before the batch come from the changelog of earlier batches. Only
-    businesses whose count passes ``threshold`` in this batch need row order,
-    and for them only the first ``threshold + 1`` rows of the batch in
-    (loaded_at, review_id) order matter, so the per-business ranking is a
-    window with a row limit, which Spark pre-limits on the map side.
+    The counts after batch N are one compacted table, ``alert_counts/batch=N``;
+    batch N reads the newest generation before N, so a replayed batch reads
+    the same counts and overwrites the same outputs. Only businesses whose
+    count passes ``threshold`` in this batch need row order, and for them only
+    the first ``threshold + 1`` rows of the batch in (loaded_at, review_id)
+    order matter, so the per-business ranking is a window with a row limit,
+    which Spark pre-limits on the map side.
     """
     counts_uri = f"{out}/alert_counts"
     alerts_uri = f"{out}/alerts"
-    count_schema = T.StructType([T.StructField("business_id", T.StringType()),
-                                 T.StructField("seen", T.LongType())])
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if path_exists(spark, counts_uri):
-            earlier = (spark.read.parquet(counts_uri).filter(F.col(BATCH) < batch_id)
-                       .groupBy("business_id").agg(F.max_by("seen", BATCH).alias("before")))
+        older = [g for g in _generations(spark, counts_uri) if g < batch_id]
+        if older:
+            earlier = spark.read.parquet(f"{counts_uri}/{BATCH}={older[-1]:09d}").select(
+                "business_id", F.col("seen").alias("before"))
         else:
             earlier = spark.createDataFrame([], "business_id string, before long")
         rows = batch.select("business_id", "review_id", "loaded_at").persist()
         added = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("added"))
-        moved = (added.join(earlier, "business_id", "left")
-                 .select("business_id", F.coalesce("before", F.lit(0)).alias("before"), "added"))
-        (moved.select("business_id", (F.col("before") + F.col("added")).alias("seen"),
-                      F.lit(batch_id).cast("long").alias(BATCH))
+        moved = (added.join(earlier, "business_id", "full_outer")
+                 .select("business_id", F.coalesce("before", F.lit(0)).alias("before"),
+                         F.coalesce("added", F.lit(0)).alias("added")))
+        (moved.select("business_id", (F.col("before") + F.col("added")).alias("seen"))
          .write.mode("overwrite").parquet(f"{counts_uri}/{BATCH}={batch_id:09d}"))
-        crossing = moved.filter((F.col("before") <= threshold) & (F.col("before") + F.col("added") > threshold))
+        crossing = moved.filter((F.col("added") > 0) & (F.col("before") <= threshold)
+                                & (F.col("before") + F.col("added") > threshold))
         order = Window.partitionBy("business_id").orderBy("loaded_at", "review_id")
         first = (rows.join(crossing.select("business_id", "before"), "business_id")
                  .withColumn("_n", F.row_number().over(order))
@@ -184,6 +202,11 @@ def _alert_writer(out: str, threshold: int) -> Callable[[DataFrame, int], None]:
         (hits.select("business_id", F.col("loaded_at").alias("crossed_at"), F.lit(batch_id).cast("long").alias(BATCH))
          .write.mode("overwrite").parquet(f"{alerts_uri}/{BATCH}={batch_id:09d}"))
         rows.unpersist()
+        # Generations this query wrote two or more batches ago are no longer read.
+        written.append(batch_id)
+        for old in written[:-2]:
+            remove_path(spark, f"{counts_uri}/{BATCH}={old:09d}")
+        del written[:-2]
 
     return write
 
