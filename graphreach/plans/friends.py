@@ -39,12 +39,19 @@ class FriendNetwork:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, state: str | None = None,
-             job: str = "friends") -> FriendNetwork:
+             job: str = "friends", keep: bool = True) -> FriendNetwork:
+        """The friend graph of ``folder``.
+
+        With ``keep`` the graph is written once under the state folder, for
+        jobs that read it in many stages (components, ranking, searches).
+        Single-pass jobs pass ``keep=False`` and read the inputs directly.
+        """
         members = read_table(spark, folder, "members")
         friendships = read_table(spark, folder, "friendships")
         state = state or run_folder(spark, job)
         g = gr.friend_graph(members, friendships)
-        # The graph is read by every later stage; write it once.
+        if not keep:
+            return cls(spark, folder, state, g)
         vertices = materialize(spark, g.vertices, f"{state}/graph/vertices")
         edges = materialize(spark, g.edges, f"{state}/graph/edges")
         return cls(spark, folder, state, gr.Graph(vertices, edges))
@@ -78,7 +85,9 @@ class FriendNetwork:
 
 
 def friend_graph_size(spark: SparkSession, folder: str) -> DataFrame:
-    net = FriendNetwork.load(spark, folder, job="graph-size")
+    net = FriendNetwork.load(spark, folder, job="graph-size", keep=False)
+    # The pairs left out of the count are reported beside it.
+    materialize(spark, links_set_aside(spark, folder), f"{net.state}/links_set_aside")
     return gr.graph_size(net.graph)
 
 
@@ -89,19 +98,19 @@ def links_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.in_degrees(FriendNetwork.load(spark, folder, job="in-degrees").graph)
+    return gr.in_degrees(FriendNetwork.load(spark, folder, job="in-degrees", keep=False).graph)
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.out_degrees(FriendNetwork.load(spark, folder, job="out-degrees").graph)
+    return gr.out_degrees(FriendNetwork.load(spark, folder, job="out-degrees", keep=False).graph)
 
 
 def degree_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.degree_ratio(FriendNetwork.load(spark, folder, job="degree-ratio").graph)
+    return gr.degree_ratio(FriendNetwork.load(spark, folder, job="degree-ratio", keep=False).graph)
 
 
 def balanced_fraction(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.balanced_fraction(FriendNetwork.load(spark, folder, job="balanced").graph)
+    return gr.balanced_fraction(FriendNetwork.load(spark, folder, job="balanced", keep=False).graph)
 
 
 def connected_components(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -152,7 +161,7 @@ def influencer_selection(spark: SparkSession, folder: str, threshold: int = 200,
 
 
 def influencer_by_in_degree(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
-    net = FriendNetwork.load(spark, folder, job="influencers-in-degree")
+    net = FriendNetwork.load(spark, folder, job="influencers-in-degree", keep=False)
     popular = inf.popular_reviews(_reviews(spark, folder), threshold)
     scored = inf.attach_scores(popular, gr.in_degrees(net.graph), score="in_degree")
     return inf.best_reviewers(scored.select("business_id", "user_id", "in_degree"),
@@ -194,19 +203,19 @@ def popular_reviews(spark: SparkSession, folder: str, threshold: int = 200) -> D
 
 
 def two_hop_path_count(spark: SparkSession, folder: str) -> DataFrame:
-    return reach.two_hop_path_count(FriendNetwork.load(spark, folder, job="two-hop-paths").graph)
+    return reach.two_hop_path_count(FriendNetwork.load(spark, folder, job="two-hop-paths", keep=False).graph)
 
 
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return reach.two_hop_reach(FriendNetwork.load(spark, folder, job="two-hop-reach").graph)
+    return reach.two_hop_reach(FriendNetwork.load(spark, folder, job="two-hop-reach", keep=False).graph)
 
 
 def two_hop_audience(spark: SparkSession, folder: str) -> DataFrame:
-    return reach.two_hop_audience(FriendNetwork.load(spark, folder, job="two-hop-audience").graph)
+    return reach.two_hop_audience(FriendNetwork.load(spark, folder, job="two-hop-audience", keep=False).graph)
 
 
 def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return reach.approx_two_hop_reach(FriendNetwork.load(spark, folder, job="approx-reach").graph)
+    return reach.approx_two_hop_reach(FriendNetwork.load(spark, folder, job="approx-reach", keep=False).graph)
 
 
 def top_ranked_reach(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

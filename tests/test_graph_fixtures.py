@@ -199,3 +199,10 @@ def test_pagerank_hub_buckets_change_nothing(spark, scratch):
     a = as_dict(edge_list_pagerank(text, f"{scratch}/el1"), "id", "rank")
     b = as_dict(edge_list_pagerank(text, f"{scratch}/el2", per_bucket=3), "id", "rank")
     assert a == pytest.approx(b)
+
+
+def test_reachable_from_given_starts(spark, scratch):
+    vertices, edges = keyed(spark, [(1, 2), (2, 3), (4, 5)], 6)
+    comps = cm.keyed_components(vertices, edges, scratch)
+    starts = spark.createDataFrame([("x", 3), ("x", 6)], "g string, start int")
+    assert {(r.start, r.v) for r in cm.reachable_from(comps, starts).collect()} == {(3, 1), (3, 2), (3, 3), (6, 6)}
