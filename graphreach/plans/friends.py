@@ -380,3 +380,44 @@ def friend_girvan_newman(spark: SparkSession, folder: str, max_rounds: int = 3,
     r, score, labels = best
     return labels.select(F.col("v").alias("id"), F.col("community"),
                          F.lit(r).cast("int").alias("round"), F.lit(score).cast("double").alias("modularity"))
+
+
+def mutual_link_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    """[links, mutual, fraction]: share of links between two members whose reverse link also exists.
+
+    Self-links are left out of both counts. This is the direct measure of how
+    directed the friend graph is (``balanced_fraction`` measures degree balance).
+    """
+    net = FriendNetwork.load(spark, folder, job="mutual-links", keep=False)
+    links = net.graph.edges.filter(F.col("src") != F.col("dst"))
+    reverse = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("_r"))
+    flagged = links.join(reverse, ["src", "dst"], "left")
+    return flagged.agg(F.count(F.lit(1)).alias("links"),
+                       F.count("_r").alias("mutual")).select(
+        "links", "mutual", F.try_divide(F.col("mutual").cast("double"), F.col("links").cast("double")).alias("fraction"))
+
+
+def component_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """[size, components]: how many weakly connected components have each size."""
+    sizes = cc.component_sizes(FriendNetwork.load(spark, folder, job="size-histogram").components())
+    return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))
+
+
+def pick_vs_first_reviewer_reach(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    """Two-hop reach of each business's PageRank pick next to that of its earliest scored reviewer.
+
+    [business_id, user_id, reach, first_user_id, first_reach]; reach is over
+    the whole friend graph. Both seed sets share one two-hop expansion.
+    """
+    net = FriendNetwork.load(spark, folder, job="pick-vs-first")
+    scored = scored_reviews_of(net, _reviews(spark, folder), threshold)
+    picks = inf.best_reviewers(scored.select("business_id", "user_id", "pagerank")).select("business_id", "user_id")
+    first = inf.first_reviewer(scored).select("business_id", F.col("user_id").alias("first_user_id"))
+    both = materialize(spark, picks.join(first, "business_id"), f"{net.state}/pick_pairs")
+    seeds = (both.select(F.col("user_id").alias("id"))
+             .union(both.select(F.col("first_user_id").alias("id"))).distinct())
+    reached = reach.two_hop_reach(net.graph, seeds)
+    return (both.join(reached.select(F.col("id").alias("user_id"), "reach"), "user_id")
+            .join(reached.select(F.col("id").alias("first_user_id"), F.col("reach").alias("first_reach")),
+                  "first_user_id")
+            .select("business_id", "user_id", "reach", "first_user_id", "first_reach"))
