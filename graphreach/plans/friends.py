@@ -3,7 +3,8 @@
 Each job takes a session and the folder holding the input tables, and returns
 a DataFrame. Iterative steps keep their rounds in a run folder under the
 session's checkpoint root; pass ``state`` to reuse a folder, which makes a
-rerun resume where the previous one stopped.
+rerun resume where the previous one stopped. A state folder belongs to one
+input folder: tables found in it are reused, not recomputed.
 """
 
 from __future__ import annotations

@@ -72,3 +72,15 @@ def test_girvan_newman_levels_are_consistent(spark):
         top = max((r for r in rows if r.modularity is not None), key=lambda r: (round(r.modularity, 10), -r.round),
                   default=rows[0])
         assert picked == {top.round}
+
+
+def test_edgeless_file_has_null_modularity(spark):
+    from graphreach.operators.girvan_newman import girvan_newman_files
+    from graphreach.sources import text_graphs as tg
+
+    # Made-up matrix files: one without edges, one with a single edge.
+    files = spark.createDataFrame([("empty", "2\n0 0\n0 0"), ("pair", "2\n0 1\n1 0")], "file_name string, body string")
+    rounds = {(r.g, r.round): r for r in girvan_newman_files(tg.parse_adjacency_matrices(files)).collect()}
+    assert rounds[("empty", 0)].modularity is None and len([k for k in rounds if k[0] == "empty"]) == 1
+    assert rounds[("pair", 0)].modularity == pytest.approx(0.0)
+    assert rounds[("pair", 1)].modularity == pytest.approx(-0.5) and rounds[("pair", 1)].clusters == 2
