@@ -9,6 +9,7 @@ schemas) and writes under OUT:
     components/             [id, component] of every member
     pagerank/               [id, pagerank] of the largest component (Parquet, for later jobs)
     influencers.csv         one CSV file with a header: [business_id, user_id, pagerank]
+    influencers_by_in_degree.csv  the same choice by incoming links: [business_id, user_id, in_degree]
     picks/                  the same picks as Parquet, read by the evaluation step
     trials/                 [trial, business_id, user_id, reach, random_id, random_reach, won]
     wins.csv                one CSV file: [wins, trials]
@@ -52,6 +53,12 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, threshold: i
     saved = spark.read.parquet(f"{out}/picks")
     write_single_csv(saved, f"{out}/influencers.csv", header=True, order_by=["business_id", "user_id"])
 
+    by_degree = inf.best_reviewers(
+        inf.attach_scores(inf.popular_reviews(reviews, threshold), gr.in_degrees(net.graph), score="in_degree")
+        .select("business_id", "user_id", "in_degree"), score="in_degree", decimals=None)
+    write_single_csv(by_degree, f"{out}/influencers_by_in_degree.csv", header=True,
+                     order_by=["business_id", "user_id"])
+
     trials = friends.reach_vs_random(net, saved)
     trials.write.mode("overwrite").parquet(f"{out}/trials")
     wins = friends.win_count(spark.read.parquet(f"{out}/trials"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from graphreach.plans import edgelists, friends, matrices, reading, records
@@ -28,6 +30,8 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("name", reference_names())
 def test_job_matches_reference(spark, name, sf):
     folder = table_folder(sf)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {sf} tables")
     got = normalized(job(name)(spark, folder).collect())
     expected = normalized(duck(folder).execute(reference_sql(name)).fetchall())
     assert got == expected
