@@ -33,15 +33,23 @@ def two_hop_path_count(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
             .select("id", F.coalesce(F.col("paths"), F.lit(0)).cast("long").alias("paths")))
 
 
-def two_hop_pairs(g: Graph, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
-    """Distinct [a, c] with a two-hop walk from a to c, optionally restricted to seeds."""
+def two_hop_walks(g: Graph, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
+    """[a, b, c]: every walk a -> b -> c, optionally only from ``starts`` or into ``ends`` ([id]).
+
+    Seeds are semi-joined before the second hop, so only their walks are expanded.
+    """
     first = g.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = g.edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     if starts is not None:
         first = first.join(starts.select(F.col("id").alias("a")), "a", "left_semi")
     if ends is not None:
         second = second.join(ends.select(F.col("id").alias("c")), "c", "left_semi")
-    return first.join(second, "b").select("a", "c").distinct()
+    return first.join(second, "b").select("a", "b", "c")
+
+
+def two_hop_pairs(g: Graph, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
+    """Distinct [a, c] with a two-hop walk from a to c, optionally restricted to seeds."""
+    return two_hop_walks(g, starts, ends).select("a", "c").distinct()
 
 
 def two_hop_reach(g: Graph, seeds: DataFrame | None = None) -> DataFrame:

@@ -206,3 +206,11 @@ def test_reachable_from_given_starts(spark, scratch):
     comps = cm.keyed_components(vertices, edges, scratch)
     starts = spark.createDataFrame([("x", 3), ("x", 6)], "g string, start int")
     assert {(r.start, r.v) for r in cm.reachable_from(comps, starts).collect()} == {(3, 1), (3, 2), (3, 3), (6, 6)}
+
+
+def test_two_hop_walks_from_seeds(spark):
+    g = gr.build_graph(edges_df(spark, CYCLIC))
+    seeds = spark.createDataFrame([(4,)], "id long")
+    walks = sorted(tuple(r) for r in reach.two_hop_walks(g, starts=seeds).collect())
+    assert walks == [(4, 1, 2), (4, 1, 3)]
+    assert reach.two_hop_walks(g).count() == 9
