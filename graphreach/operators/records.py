@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import any_null, composite_key
-from .iterate import path_exists
+from .iterate import path_exists, read_text_file, write_text_file
 
 
 def latest_versions(df: DataFrame, key: str | list[str], order_by: list[str]) -> DataFrame:
@@ -44,8 +44,6 @@ def upsert_current(spark: SparkSession, updates: DataFrame, table_uri: str, key:
     new generation folder and a pointer file names the live generation; a
     stop before the pointer moves leaves the previous generation in force.
     """
-    from .iterate import read_text_file, write_text_file
-
     pointer = f"{table_uri}/_CURRENT"
     live = read_text_file(spark, pointer)
     columns = updates.columns

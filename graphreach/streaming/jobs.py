@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..operators.iterate import path_exists, remove_path
+from ..operators.iterate import _fs_and_path, path_exists, remove_path
 from ..sources.tables import SCHEMAS
 
 BATCH = "batch"
@@ -151,8 +151,6 @@ def _generations(spark: SparkSession, uri: str) -> list[int]:
     """Batch ids of the committed generations under ``uri``."""
     if not path_exists(spark, uri):
         return []
-    from ..operators.iterate import _fs_and_path
-
     fs, path = _fs_and_path(spark, uri)
     found = []
     for status in fs.listStatus(path):
