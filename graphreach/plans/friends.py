@@ -422,3 +422,18 @@ def pick_vs_first_reviewer_reach(spark: SparkSession, folder: str, threshold: in
             .join(reached.select(F.col("id").alias("first_user_id"), F.col("reach").alias("first_reach")),
                   "first_user_id")
             .select("business_id", "user_id", "reach", "first_user_id", "first_reach"))
+
+
+def in_degree_pick_vs_random(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    """The random-member trials of ``influencer_vs_random`` for the in-degree picks.
+
+    Same numbering, draws and whole-graph two-hop reach, so the two ways of
+    choosing an influencer can be compared trial by trial.
+    """
+    net = FriendNetwork.load(spark, folder, job="in-degree-vs-random")
+    popular = inf.popular_reviews(_reviews(spark, folder), threshold)
+    scored = inf.attach_scores(popular, gr.in_degrees(net.graph), score="in_degree")
+    picks = inf.best_reviewers(scored.select("business_id", "user_id", "in_degree"),
+                               score="in_degree", decimals=None)
+    picks = materialize(spark, picks, f"{net.state}/in_degree_picks")
+    return reach_vs_random(net, picks)
