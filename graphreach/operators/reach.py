@@ -10,7 +10,8 @@ walks are expanded.
 
 ``approx_two_hop_reach`` avoids the pair expansion altogether: every vertex
 keeps a HyperLogLog sketch of its out-neighbours, and a's estimate is the
-union of the sketches of its neighbours b.
+union of the sketches of its neighbours b; the sketches of the most-linked
+vertices are broadcast instead of being copied through a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 from .graph import Graph, out_degrees
 
 
@@ -75,17 +77,44 @@ def walks_and_reach(g: Graph, seeds: DataFrame) -> DataFrame:
     return two_hop_path_count(g, seeds).join(two_hop_reach(g, seeds), "id")
 
 
-def approx_two_hop_reach(g: Graph, lg_config_k: int = 14) -> DataFrame:
+HUB_SKETCHES = 1024  # most-linked sources whose sketches are broadcast: at most this many x 2^k bytes
+
+
+def approx_two_hop_reach(g: Graph, lg_config_k: int = 14, hubs: int = HUB_SKETCHES) -> DataFrame:
     """[id, est_reach]: HyperLogLog estimate of the distinct two-hop ends of every vertex.
 
     With ``lg_config_k=14`` the relative standard error is below 1%; small
     sets are held exactly by the sketch, and a vertex without walks gets 0.
+
+    A hub's sketch is the largest one (up to 2^k bytes) and is needed by every
+    vertex linking to it. The ``hubs`` sources with the most out-links have
+    their sketches broadcast (a table of at most ``hubs`` rows) and joined to
+    the first hops after those are partitioned by start vertex, so each
+    start's hub sketches are merged in place and only one merged sketch per
+    start is shuffled. Other sources' sketches go through a shuffled join.
     """
-    sketches = (g.edges.groupBy(F.col("src").alias("b"))
-                .agg(F.hll_sketch_agg(F.col("dst"), lg_config_k).alias("sk")))
+    spark = g.edges.sparkSession
     first = g.edges.select(F.col("src").alias("id"), F.col("dst").alias("b"))
-    merged = (first.join(sketches, "b")
-              .groupBy("id").agg(F.hll_union_agg("sk", True).alias("sk")))
+    if hubs > 0:
+        top = (g.edges.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("out"))
+               .orderBy(F.desc("out"), F.asc("b")).limit(hubs).select("b"))
+        hub_sketches = (g.edges.join(F.broadcast(top.withColumnRenamed("b", "src")), "src")
+                        .groupBy(F.col("src").alias("b"))
+                        .agg(F.hll_sketch_agg(F.col("dst"), lg_config_k).alias("sk")))
+        other_edges = g.edges.join(F.broadcast(top.withColumnRenamed("b", "src")), "src", "left_anti")
+        by_start = first.repartition(shuffle_partitions(spark), "id")
+        via_hubs = by_start.join(F.broadcast(hub_sketches), "b").select("id", "sk")
+        first_other = first.join(F.broadcast(top), "b", "left_anti")
+    else:
+        via_hubs = None
+        other_edges = g.edges
+        first_other = first
+    sketches = (other_edges.groupBy(F.col("src").alias("b"))
+                .agg(F.hll_sketch_agg(F.col("dst"), lg_config_k).alias("sk")))
+    rows = first_other.join(sketches, "b").select("id", "sk")
+    if via_hubs is not None:
+        rows = rows.union(via_hubs)
+    merged = rows.groupBy("id").agg(F.hll_union_agg("sk", True).alias("sk"))
     est = merged.select("id", F.hll_sketch_estimate("sk").cast("double").alias("est_reach"))
     return (g.vertices.select("id").join(est, "id", "left")
             .select("id", F.coalesce(F.col("est_reach"), F.lit(0.0)).alias("est_reach")))

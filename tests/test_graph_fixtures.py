@@ -214,3 +214,13 @@ def test_two_hop_walks_from_seeds(spark):
     walks = sorted(tuple(r) for r in reach.two_hop_walks(g, starts=seeds).collect())
     assert walks == [(4, 1, 2), (4, 1, 3)]
     assert reach.two_hop_walks(g).count() == 9
+
+
+def test_approx_reach_hub_broadcast_changes_nothing(spark):
+    hub = [(0, i) for i in range(1, 40)] + [(i, 0) for i in range(1, 40, 2)] + [(5, 7), (7, 8), (8, 5)]
+    g = gr.build_graph(edges_df(spark, hub))
+    plain = as_dict(reach.approx_two_hop_reach(g, hubs=0), "id", "est_reach")
+    split = as_dict(reach.approx_two_hop_reach(g, hubs=2), "id", "est_reach")
+    exact = as_dict(reach.two_hop_reach(g), "id", "reach")
+    assert split == plain
+    assert split == {k: float(v) for k, v in exact.items()}
