@@ -437,3 +437,8 @@ def in_degree_pick_vs_random(spark: SparkSession, folder: str, threshold: int =
                                score="in_degree", decimals=None)
     picks = materialize(spark, picks, f"{net.state}/in_degree_picks")
     return reach_vs_random(net, picks)
+
+
+def in_degree_win_count(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
+    """[wins, trials] of the in-degree picks against random members, one row."""
+    return win_count(in_degree_pick_vs_random(spark, folder, threshold))
