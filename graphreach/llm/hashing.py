@@ -63,7 +63,7 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def slices(frames: Iterator[pd.DataFrame], max_chars: int = 1 << 24) -> Iterator[pd.DataFrame]:
+def slices(frames: Iterator[pd.DataFrame], max_chars: int = 1 << 23) -> Iterator[pd.DataFrame]:
     """The frames cut into row ranges whose texts hold about ``max_chars``, to bound a task's memory."""
     for pdf in frames:
         part = pdf["text"].str.len().cumsum() // max_chars

@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     sizes = saved(shingle_counts(docs, words), "shingle-counts")
     same = sizes.filter("n > 0").groupBy("set_hash", "n").agg(F.min("doc_id").alias("first_id"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    shared = (shared_keys(docs, lambda texts: shingle_sets(texts, words), total, with_places=False)
-              .groupBy("doc_id").agg(F.sum("n").alias("shared")))
+    shared = shared_keys(docs, lambda texts: shingle_sets(texts, words), total, with_places=False).select(
+        "doc_id", F.col("n").alias("shared"))
     possible = (sizes.join(shared, "doc_id").filter(f"shared * 100 >= n * {percent}")
                 .join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id"))
     sets = saved(_shingles(docs.join(saved(possible, "possible"), "doc_id", "left_semi"), words), "sets")

@@ -18,7 +18,10 @@ from graphreach.llm.hashing import slices
 
 #: What one bucket holds on average; the number of buckets follows the number of keys.
 KEYS_PER_BUCKET = 2_000_000
+#: Documents are added up in one part for so many buckets.
+BUCKETS_PER_PART = 16
 PACKED = "bucket long, docs binary, counts binary, keys binary, places binary, settled boolean"
+SHARED = "part long, docs binary, counts binary, places binary"
 FOUND = "doc_id long, n long, places binary"
 
 
@@ -54,33 +57,49 @@ def _pack(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, places: np.ndarray
         yield row(int(bucket[a]), sent[a:b], False)
 
 
-def _meet(pdf: pd.DataFrame) -> pd.DataFrame:
+def _split(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(rows[name]), kind)
+                 for name, kind in (("docs", np.int64), ("counts", np.int32), ("places", np.int64)))
+
+
+def _packed_by_part(ids: np.ndarray, n: np.ndarray, places: np.ndarray, parts: int) -> Iterator[tuple]:
+    """One row for each part of the documents; ``places`` has n entries for each document, or none at all."""
+    part = ids % parts
+    entry_part = np.repeat(part, n) if len(places) else places
+    for k in np.unique(part).tolist():
+        own = part == k
+        yield k, ids[own].tobytes(), n[own].astype(np.int32).tobytes(), places[entry_part == k].tobytes()
+
+
+def _meet(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """What the documents of one bucket share, packed by part."""
     out = []
     ready, open_ = pdf[pdf.settled], pdf[~pdf.settled]
-    groups = [(ready, None)]
+    if len(ready):
+        ids, counts, places = _split(ready)
+        out += _packed_by_part(ids, counts, places, parts)
     if len(open_):
+        ids, counts, places = _split(open_)
         keys = np.frombuffer(b"".join(open_["keys"]), np.uint32)
         ordered = np.sort(keys)
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        groups.append((open_, np.isin(keys, twice)))
-    for rows, keep in groups:
-        if not len(rows):
-            continue
-        ids = np.frombuffer(b"".join(rows["docs"]), np.int64)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.int32)
-        places = np.frombuffer(b"".join(rows["places"]), np.int64)
-        keep = np.ones(int(counts.sum()), bool) if keep is None else keep
+        keep = np.isin(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+        keep &= np.repeat(ids != NOBODY, counts)
         n = np.add.reduceat(keep.astype(np.int64), np.cumsum(counts) - counts)
-        some = (n > 0) & (ids != NOBODY)
-        found = pd.DataFrame({"doc_id": ids[some], "n": n[some]})
-        if len(places):
-            ends = np.cumsum(counts)
-            found["places"] = [places[e - c:e][keep[e - c:e]].tobytes()
-                               for e, c in zip(ends[some].tolist(), counts[some].tolist())]
-        else:
-            found["places"] = None
-        out.append(found)
-    return pd.concat(out)
+        out += _packed_by_part(ids[n > 0], n[n > 0], places[keep] if len(places) else places, parts)
+    return pd.DataFrame(out, columns=["part", "docs", "counts", "places"])
+
+
+def _add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a part."""
+    ids, counts, places = _split(pdf)
+    found, at = np.unique(ids, return_inverse=True)
+    n = np.bincount(at, counts, len(found)).astype(np.int64)
+    result = pd.DataFrame({"doc_id": found, "n": n, "places": None})
+    if len(places):
+        places = places[np.argsort(np.repeat(at, counts), kind="stable")]
+        ends = np.cumsum(n).tolist()
+        result["places"] = [places[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+    return result
 
 
 #: Stands for the documents of a settled key, which its own batch has named already.
@@ -92,8 +111,9 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[list[bytes]], Iterator], n_k
     """[doc_id, n, places]: how many keys of a document others have too, and where they are.
 
     ``docs`` is [doc_id, text]; ``keys_of`` yields for each text an array of 64-bit keys, or a pair of
-    such keys and one long per key that tells its place, in any form. One document can have several rows here, to be added up. Keys meet by 32 bits
-    within their bucket, so about one in a thousand may be named wrongly, but none is missed.
+    such keys and one long per key that tells its place, in any form. ``places`` packs those longs. Documents
+    that share nothing have no row. Keys meet by 32 bits within their bucket, so about one in a thousand may
+    be named wrongly, but none is missed.
     """
     buckets = max(1, -(-n_keys // KEYS_PER_BUCKET))
 
@@ -109,4 +129,6 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[list[bytes]], Iterator], n_k
                                    columns=["bucket", "docs", "counts", "keys", "places", "settled"])
 
     packed = docs.select("doc_id", "text").mapInPandas(pack, PACKED)
-    return packed.groupBy("bucket").applyInPandas(_meet, FOUND)
+    parts = buckets // BUCKETS_PER_PART + 1
+    return (packed.groupBy("bucket").applyInPandas(lambda pdf: _meet(pdf, parts), SHARED)
+            .groupBy("part").applyInPandas(_add_up, FOUND))

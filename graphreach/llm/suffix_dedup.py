@@ -195,14 +195,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """[doc_id, spans]: the repeated stretches of the texts [doc_id, text], in parts that may overlap."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-n_bytes // ARRAY_BYTES))
-    shared = (shared_keys(docs, lambda texts: minimizers(texts, length), n_bytes // 18, with_places=True)
-              .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    shared = shared_keys(docs, lambda texts: minimizers(texts, length), n_bytes // 18, with_places=True).select(
+        "doc_id", "places")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in slices(frames):
             rows = []
             texts = [t.encode() for t in pdf["text"]]
-            places = [np.frombuffer(b"".join(p), np.int64) for p in pdf["places"]]
+            places = [np.frombuffer(p, np.int64) for p in pdf["places"]]
             doc = np.repeat(pdf["doc_id"].to_numpy(np.int64), [len(p) for p in places])
             place = np.concatenate(places)
             start, more, gram = place >> 14, place >> 7 & 127, place & 127
