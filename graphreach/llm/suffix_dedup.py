@@ -32,7 +32,7 @@ GRAM = 12
 #: Longest piece of one text that is searched for minimizers at a time.
 PIECE = 1 << 19
 #: Text of all segments that one suffix array covers, on average.
-ARRAY_BYTES = 8_000_000
+ARRAY_BYTES = 4_000_000
 SPANS = "doc_id long, spans binary"
 
 
@@ -220,24 +220,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             settled = _spans(doc[~sent], start[~sent], (start + more + length)[~sent])
             yield settled.assign(bucket=-1 - settled["doc_id"] % buckets, starts=None, more=None, text=None)
             text_of = np.repeat(np.arange(len(texts)), [len(p) for p in places])
-            bucket = (route % np.uint64(buckets)).astype(np.int64)
+            bucket = ((route >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             chosen = np.flatnonzero(sent)
-            chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
+            # By minimizer, so that similar segments are neighbours and compress well.
+            chosen = chosen[np.argsort(route[chosen], kind="stable")]
             edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1, append=buckets))
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 c = chosen[a:b]
                 own = b"\xff".join([texts[i][s:s + m + length] for i, s, m in zip(
                     text_of[c].tolist(), start[c].tolist(), more[c].tolist())]) + b"\xff"
-                rows.append((None, doc[c].tobytes(), int(bucket[c[0]]), start[c].tobytes(),
-                             more[c].tobytes(), own))
+                rows.append((None, doc[c].tobytes(), int(bucket[c[0]]), start[c].astype(np.uint32).tobytes(),
+                             more[c].astype(np.uint8).tobytes(), own))
             yield pd.DataFrame(rows, columns=["doc_id", "spans", "bucket", "starts", "more", "text"])
 
     def sort(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["bucket"].iloc[0] < 0:
             return pdf[["doc_id", "spans"]]
         doc = np.frombuffer(b"".join(pdf["spans"]), np.int64)
-        start = np.frombuffer(b"".join(pdf["starts"]), np.int64)
-        more = np.frombuffer(b"".join(pdf["more"]), np.int64)
+        start = np.frombuffer(b"".join(pdf["starts"]), np.uint32).astype(np.int64)
+        more = np.frombuffer(b"".join(pdf["more"]), np.uint8).astype(np.int64)
         # No UTF-8 text has the byte 255, so it can end a segment, and as 0 it sorts before all others.
         text = np.frombuffer(b"".join(pdf["text"]) + b"\xff" * length, np.uint8) + np.uint8(1)
         size = more + length
