@@ -77,6 +77,20 @@ def in_degrees(g: Graph) -> DataFrame:
     return g.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
+def known_in_degrees(members: DataFrame, friendships: DataFrame) -> DataFrame:
+    """[id, in_degree] of the friend graph, straight from its input tables.
+
+    Links are counted per target before the targets are checked against the
+    members, so the links of a very popular member are added up where they
+    are read and never meet in one task.
+    """
+    ids = members.select(F.col("user_id").alias("id")).distinct()
+    links = (friendships.select("src", "dst").distinct()
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi"))
+    counts = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return counts.join(ids, "id", "left_semi")
+
+
 def out_degrees(g: Graph) -> DataFrame:
     """[id, out_degree]; vertices without outgoing edges have no row."""
     return g.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
@@ -129,9 +143,3 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     return (edges.filter(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct())
-
-
-def mirrored(edges: DataFrame) -> DataFrame:
-    """Both directions of each undirected edge."""
-    return edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                         F.col("src").alias("dst")))

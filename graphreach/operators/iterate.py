@@ -9,8 +9,8 @@ Spark's ``_SUCCESS`` marker tells a committed round from a partial one.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +61,29 @@ def read_text_file(spark: SparkSession, uri: str) -> str | None:
         stream.close()
 
 
+def input_fingerprint(spark: SparkSession, uris: list[str]) -> str:
+    """Changes whenever a file under one of the paths is added, removed or written again."""
+    seen = []
+    for uri in uris:
+        fs, path = _fs_and_path(spark, uri)
+        files = fs.listFiles(path, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        seen.append((uri, sorted(found)))
+    return hashlib.md5(json.dumps(seen).encode()).hexdigest()[:16]
+
+
+def committed_folders(spark: SparkSession, uri: str, prefix: str) -> list[str]:
+    """Names of the folders under ``uri`` that start so and whose write was committed, in order."""
+    fs, path = _fs_and_path(spark, uri)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(n for n in names if n.startswith(prefix) and path_exists(spark, f"{uri}/{n}/_SUCCESS"))
+
+
 class RoundStore:
     """Committed rounds of one iterative job, kept as Parquet tables."""
 
@@ -125,17 +148,3 @@ def materialize(spark: SparkSession, df: DataFrame, uri: str) -> DataFrame:
     if not path_exists(spark, f"{uri}/_SUCCESS"):
         df.write.mode("overwrite").parquet(uri)
     return spark.read.parquet(uri)
-
-
-def run_rounds(store: RoundStore, start: Callable[[], DataFrame],
-               step: Callable[[DataFrame, int], DataFrame], rounds: int) -> DataFrame:
-    """Run a fixed number of rounds, resuming after the last committed one."""
-    last = store.latest()
-    if last is None:
-        state = store.save(0, start())
-        last = 0
-    else:
-        state = store.load(last)
-    for k in range(last + 1, rounds + 1):
-        state = store.save(k, step(state, k))
-    return state

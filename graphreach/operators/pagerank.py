@@ -70,8 +70,12 @@ def _fan_out(ranks: DataFrame, value: str) -> DataFrame:
 
 def pagerank(g: Graph, state_folder: str, reset: float = 0.01, iterations: int = 10,
              initial: float = 1.0, per_bucket: int = EDGES_PER_BUCKET) -> DataFrame:
-    """[id, pagerank] for every vertex of ``g`` after ``iterations`` rounds."""
+    """[id, pagerank] for every vertex of ``g`` after ``iterations`` rounds.
+
+    Saved rounds are only used again by a run with the same parameters.
+    """
     spark = g.vertices.sparkSession
+    state_folder = f"{state_folder}/reset-{reset}-initial-{initial}-rounds-{iterations}-{per_bucket}"
     store = RoundStore(spark, f"{state_folder}/ranks")
     last = store.latest()
     edges = None
@@ -110,8 +114,10 @@ def edge_list_pagerank(edges: DataFrame, state_folder: str, damping: float = 0.8
 
     Repeated edges and self-links count each time. A vertex that receives
     nothing in a round drops out, and so stops contributing afterwards.
+    Saved rounds are only used again by a run with the same parameters.
     """
     spark = edges.sparkSession
+    state_folder = f"{state_folder}/damping-{damping}-rounds-{iterations}-{per_bucket}"
     store = RoundStore(spark, f"{state_folder}/ranks")
     last = store.latest()
     pinned = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import any_null, composite_key
-from .iterate import path_exists, read_text_file, write_text_file
+from .iterate import committed_folders
 
 
 def latest_versions(df: DataFrame, key: str | list[str], order_by: list[str]) -> DataFrame:
@@ -40,22 +40,16 @@ def upsert_current(spark: SparkSession, updates: DataFrame, table_uri: str, key:
 
     The new table is the latest version per key among the stored rows and the
     updates, so an older version never replaces a newer one and a rerun with
-    the same input writes the same rows. The merged result is written to a
-    new generation folder and a pointer file names the live generation; a
-    stop before the pointer moves leaves the previous generation in force.
+    the same input writes the same rows. Each merge writes a new generation
+    folder, and the newest one that was committed is the table: a stop during
+    a write leaves the generation before it in force.
     """
-    pointer = f"{table_uri}/_CURRENT"
-    live = read_text_file(spark, pointer)
-    columns = updates.columns
-    if live and path_exists(spark, f"{table_uri}/{live.strip()}/_SUCCESS"):
-        current = spark.read.parquet(f"{table_uri}/{live.strip()}").select(*columns)
-        generation = int(live.strip().split("=", 1)[1]) + 1
-        merged_input = current.unionByName(updates)
-    else:
-        generation = 0
-        merged_input = updates
-    merged = latest_versions(merged_input, key, [version_col])
+    saved = committed_folders(spark, table_uri, "generation=")
+    generation = 0
+    if saved:
+        current = spark.read.parquet(f"{table_uri}/{saved[-1]}").select(*updates.columns)
+        generation = int(saved[-1].split("=", 1)[1]) + 1
+        updates = current.unionByName(updates)
     target = f"{table_uri}/generation={generation:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    write_text_file(spark, pointer, f"generation={generation:06d}")
+    latest_versions(updates, key, [version_col]).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -19,10 +19,10 @@ from ..operators import components as cc
 from ..operators import graph as gr
 from ..operators import influence as inf
 from ..operators import reach, sequence
-from ..operators.iterate import materialize
+from ..operators.iterate import input_fingerprint, materialize
 from ..operators.pagerank import pagerank, top_ranked
 from ..session import run_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 
 @dataclass
@@ -46,10 +46,16 @@ class FriendNetwork:
         With ``keep`` the graph is written once under the state folder, for
         jobs that read it in many stages (components, ranking, searches).
         Single-pass jobs pass ``keep=False`` and read the inputs directly.
+        Under a given state folder, each state of the input files has a folder
+        of its own: a rerun resumes on unchanged input and starts afresh else.
         """
         members = read_table(spark, folder, "members")
         friendships = read_table(spark, folder, "friendships")
-        state = state or run_folder(spark, job)
+        if state:
+            inputs = [table_path(folder, name) for name in ("members", "friendships")]
+            state = f"{state}/input-{input_fingerprint(spark, inputs)}"
+        else:
+            state = run_folder(spark, job)
         g = gr.friend_graph(members, friendships)
         if not keep:
             return cls(spark, folder, state, g)
@@ -99,7 +105,7 @@ def links_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return gr.in_degrees(FriendNetwork.load(spark, folder, job="in-degrees", keep=False).graph)
+    return gr.known_in_degrees(read_table(spark, folder, "members"), read_table(spark, folder, "friendships"))
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +168,8 @@ def influencer_selection(spark: SparkSession, folder: str, threshold: int = 200,
 
 
 def influencer_by_in_degree(spark: SparkSession, folder: str, threshold: int = 200) -> DataFrame:
-    net = FriendNetwork.load(spark, folder, job="influencers-in-degree", keep=False)
     popular = inf.popular_reviews(_reviews(spark, folder), threshold)
-    scored = inf.attach_scores(popular, gr.in_degrees(net.graph), score="in_degree")
+    scored = inf.attach_scores(popular, in_degrees(spark, folder), score="in_degree")
     return inf.best_reviewers(scored.select("business_id", "user_id", "in_degree"),
                               score="in_degree", decimals=None)
 

@@ -111,6 +111,12 @@ def _record_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
+def _field_json(column: F.Column) -> F.Column:
+    """One value as JSON: ``to_json`` needs a struct, so the field is cut back out of ``{"f":...}``."""
+    whole = F.to_json(F.struct(column.alias("f")), {"ignoreNullFields": "false"})
+    return F.substring(whole, F.lit(6), F.length(whole) - 6)
+
+
 def write_json_array(df: DataFrame, uri: str) -> None:
     """Indented JSON arrays: every output file is one complete array.
 
@@ -132,10 +138,8 @@ def write_keyed_json(keyed: DataFrame, uri: str, key: str = "key", value: str |
     if value is None:
         val = _record_json(keyed.select(*[c for c in keyed.columns if c != key]))
     else:
-        # to_json needs a struct; take the serialized field back out of it.
-        inner = F.to_json(F.struct(F.col(value).alias("v")), {"ignoreNullFields": "false"})
-        val = F.regexp_extract(inner, r'^\{"v":(.*)\}$', 1)
-    key_json = F.regexp_extract(F.to_json(F.struct(F.col(key).alias("k"))), r'^\{"k":(.*)\}$', 1)
+        val = _field_json(F.col(value))
+    key_json = _field_json(F.col(key))
     rows = keyed.select(F.concat(F.lit(_INDENT), key_json, F.lit(": "), val).alias("rec"))
     _write_documents(rows, uri, "{", "}")
 

@@ -206,3 +206,22 @@ def test_edge_list_text_file(spark, scratch):
         f.write("1 2\n2\t3\n# note\n\n007 7 0.5\n")
     got = sorted((r.src, r.dst) for r in tg.read_edge_list(spark, path).collect())
     assert got == [("007", "7"), ("1", "2"), ("2", "3")]
+
+
+def test_upsert_survives_a_write_that_stopped(spark, scratch):
+    table = f"{scratch}/members"
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "user_id string, v int")
+    rec.upsert_current(spark, first, table, "user_id", "v")
+    # A generation without its success marker is what a stopped write leaves behind.
+    first.limit(1).write.parquet(f"{table}/generation=000001")
+    os.remove(f"{table}/generation=000001/_SUCCESS")
+    out = rec.upsert_current(spark, spark.createDataFrame([("a", 2)], "user_id string, v int"), table, "user_id", "v")
+    assert sorted(map(tuple, out.collect())) == [("a", 2), ("b", 1)]
+
+
+def test_keyed_json_keeps_line_separators_in_keys(spark, scratch):
+    key = "made\u2028up\nkey"
+    io.write_keyed_json(spark.createDataFrame([(key, 3)], "key string, stars int").coalesce(1),
+                        f"{scratch}/keyed", value="stars")
+    text = "\n".join(r.value for r in spark.read.text(f"{scratch}/keyed", wholetext=True).collect())
+    assert json.loads(text) == {key: 3}
