@@ -31,8 +31,9 @@ from graphreach.llm.repeats import shared_keys
 GRAM = 12
 #: Longest piece of one text that is searched for minimizers at a time.
 PIECE = 1 << 19
-#: Text of all segments that one suffix array covers, on average.
-ARRAY_BYTES = 4_000_000
+#: Corpus text for which there is one suffix array. The array covers the segments of that much text, and sorting
+#: it takes some hundred bytes of memory per byte.
+ARRAY_BYTES = 1_000_000
 SPANS = "doc_id long, spans binary"
 
 
