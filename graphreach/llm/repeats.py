@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from graphreach.llm.hashing import slices
 
 #: What one bucket holds on average; the number of buckets follows the number of keys.
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 500_000
 #: Documents are added up in one part for so many buckets.
 BUCKETS_PER_PART = 16
 PACKED = "bucket long, docs binary, counts binary, keys binary, places binary, settled boolean"
