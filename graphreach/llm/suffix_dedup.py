@@ -4,7 +4,7 @@ A byte goes if a string of ``length`` bytes around it also starts in a document
 strings have to meet in one task without sending every suffix of the corpus:
 
 1. Each ``length``-byte string is named by its minimizer, the ``GRAM``-byte string in it with the least
-   hash. Neighbouring strings mostly have the same one, so a text has one minimizer in about twenty bytes.
+   hash. Neighbouring strings mostly have the same one, so a text has one minimizer in about sixteen bytes.
    Equal strings have equal minimizers at the same place in them, so only minimizers that two documents
    share matter.
 2. The strings of a shared minimizer form one short segment of text, which goes to the task of that
@@ -28,7 +28,7 @@ from graphreach.llm.documents import read, saved, texts_by_id
 from graphreach.llm.hashing import chunks, prefix_sums, slices, span_hashes
 from graphreach.llm.repeats import shared_keys
 
-GRAM = 12
+GRAM = 20
 #: Longest piece of one text that is searched for minimizers at a time.
 PIECE = 1 << 19
 #: Corpus text for which there is one suffix array. The array covers the segments of that much text, and sorting
@@ -196,7 +196,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """[doc_id, spans]: the repeated stretches of the texts [doc_id, text], in parts that may overlap."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-n_bytes // ARRAY_BYTES))
-    shared = shared_keys(docs, lambda texts: minimizers(texts, length), n_bytes // 18, with_places=True).select(
+    shared = shared_keys(docs, lambda texts: minimizers(texts, length), n_bytes // 16, with_places=True).select(
         "doc_id", "places")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -268,10 +268,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     smaller id. Strings are compared in the texts as they came, so the result does not depend on any order
     of work. ``n_spans`` counts the maximal removed stretches. A cut may fall inside a character; hence
     bytes. Null text counts as empty. Rows without an id are left out; of rows with the same id, the
-    greatest text counts; an empty table gives an empty result. ``length`` is from 20 to 120.
+    greatest text counts; an empty table gives an empty result. ``length`` is from 30 to 120.
     """
-    if not 20 <= length <= 120:
-        raise ValueError("length must be from 20 to 120")
+    if not 30 <= length <= 120:
+        raise ValueError("length must be from 30 to 120")
     docs = texts_by_id(docs)
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
