@@ -10,7 +10,7 @@ import pandas as pd
 MASK = (1 << 64) - 1
 STEP = 0x9E3779B97F4A7C15
 #: Bytes hashed at a time, which keeps the working arrays small; a longer text is one chunk.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -30,7 +30,7 @@ from graphreach.llm.repeats import shared_keys
 
 GRAM = 20
 #: Longest piece of one text that is searched for minimizers at a time.
-PIECE = 1 << 19
+PIECE = 1 << 18
 #: Corpus text for which there is one suffix array. The array covers the segments of that much text, and sorting
 #: it takes some hundred bytes of memory per byte.
 ARRAY_BYTES = 1_000_000
