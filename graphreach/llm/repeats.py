@@ -48,8 +48,8 @@ def _pack(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, places: np.ndarray
 
     if shared.any():
         yield row(int(keys[0] % np.uint64(buckets)), np.flatnonzero(shared), True)
-    # One entry stands for a key in its bucket. That of a settled key is sent without a document.
-    sent = np.flatnonzero(fresh)
+    # A settled key is sent once, without a document; any other with all its places in its document.
+    sent = np.flatnonzero(fresh | ~shared)
     bucket = ((keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets + 1))
     doc = np.where(shared, len(ids) - 1, doc)
