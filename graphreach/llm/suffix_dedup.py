@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphreach.llm.documents import read, saved, texts_by_id
-from graphreach.llm.hashing import chunks, prefix_sums, slices, span_hashes
+from graphreach.llm.hashing import chunks, mix, prefix_sums, slices, span_hashes
 from graphreach.llm.repeats import shared_keys
 
 GRAM = 20
@@ -81,7 +81,8 @@ def minimizers(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np
                 more = np.diff(begin, append=first + starts) - 1
                 gram = best[begin]
                 place = (begin - first + shift[k] << 14) | more << 7 | gram - begin
-                found[owner[k]].append((grams[gram], place))
+                # Minimizers have the least hashes; hashed again, they spread over all buckets alike.
+                found[owner[k]].append((mix(grams[gram]), place))
             first += len(pieces[k]) + 1
     for parts in found:
         if parts:
@@ -214,7 +215,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 sums = prefix_sums(np.frombuffer(t, np.uint8), fold_case=False)
                 content.append(span_hashes(sums, s, e))
                 g = s + gram[at:at + len(p)]
-                route.append(span_hashes(sums, g, g + GRAM))
+                route.append(mix(span_hashes(sums, g, g + GRAM)))
                 at += len(p)
             content, route = np.concatenate(content), np.concatenate(route)
             sent = _smallest_owner(content, doc)
