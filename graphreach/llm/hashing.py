@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -71,6 +71,21 @@ def slices(frames: Iterator[pd.DataFrame], max_chars: int = 1 << 23) -> Iterator
             yield rows
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Integers as all their lowest bytes, then all the next, and so on.
+
+    Small numbers in wide integers compress well in this order, which keeps shuffles small.
+    """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The integers of several results of ``to_planes``, one after another."""
+    size = np.dtype(kind).itemsize
+    found = [np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in parts]
+    return np.concatenate(found) if found else np.empty(0, kind)
+
+
 def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word of one chunk, and the word count of every text.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from graphreach.llm.hashing import slices
+from graphreach.llm.hashing import from_planes, slices, to_planes
 
 #: What one bucket holds on average; the number of buckets follows the number of keys.
 KEYS_PER_BUCKET = 500_000
@@ -43,8 +43,8 @@ def _pack(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, places: np.ndarray
         d = doc[chosen][order]
         first = np.flatnonzero(np.diff(d, prepend=-1))
         counts = np.diff(first, append=len(d)).astype(np.int32)
-        packed = [c[order].tobytes() if len(c) else b"" for c in columns]
-        return bucket, ids[d[first]].tobytes(), counts.tobytes(), *packed, settled
+        packed = [to_planes(c[order]) if len(c) else b"" for c in columns]
+        return bucket, to_planes(ids[d[first]]), to_planes(counts), *packed, settled
 
     if shared.any():
         yield row(int(keys[0] % np.uint64(buckets)), np.flatnonzero(shared), True)
@@ -58,8 +58,8 @@ def _pack(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, places: np.ndarray
 
 
 def _split(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(rows[name]), kind)
-                 for name, kind in (("docs", np.int64), ("counts", np.int32), ("places", np.int64)))
+    return tuple(from_planes(rows[name], kind)
+                 for name, kind in (("docs", np.int64), ("counts", np.int32), ("places", np.uint32)))
 
 
 def _packed_by_part(ids: np.ndarray, n: np.ndarray, places: np.ndarray, parts: int) -> Iterator[tuple]:
@@ -68,7 +68,7 @@ def _packed_by_part(ids: np.ndarray, n: np.ndarray, places: np.ndarray, parts: i
     entry_part = np.repeat(part, n) if len(places) else places
     for k in np.unique(part).tolist():
         own = part == k
-        yield k, ids[own].tobytes(), n[own].astype(np.int32).tobytes(), places[entry_part == k].tobytes()
+        yield k, to_planes(ids[own]), to_planes(n[own].astype(np.int32)), to_planes(places[entry_part == k])
 
 
 def _meet(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
@@ -80,7 +80,7 @@ def _meet(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
         out += _packed_by_part(ids, counts, places, parts)
     if len(open_):
         ids, counts, places = _split(open_)
-        keys = np.frombuffer(b"".join(open_["keys"]), np.uint32)
+        keys = from_planes(open_["keys"], np.uint32)
         ordered = np.sort(keys)
         keep = np.isin(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
         keep &= np.repeat(ids != NOBODY, counts)
@@ -98,7 +98,7 @@ def _add_up(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(places):
         places = places[np.argsort(np.repeat(at, counts), kind="stable")]
         ends = np.cumsum(n).tolist()
-        result["places"] = [places[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        result["places"] = [to_planes(places[a:b]) for a, b in zip([0, *ends], ends)]
     return result
 
 
@@ -106,25 +106,24 @@ def _add_up(pdf: pd.DataFrame) -> pd.DataFrame:
 NOBODY = np.iinfo(np.int64).min
 
 
-def shared_keys(docs: DataFrame, keys_of: Callable[[list[bytes]], Iterator], n_keys: int,
+def shared_keys(docs: DataFrame, keys_of: Callable[[list[bytes]], Iterator[np.ndarray]], n_keys: int,
                 with_places: bool) -> DataFrame:
-    """[doc_id, n, places]: how many keys of a document others have too, and where they are.
+    """[doc_id, n, places]: how many keys of a document others have too, and which they are.
 
-    ``docs`` is [doc_id, text]; ``keys_of`` yields for each text an array of 64-bit keys, or a pair of
-    such keys and one long per key that tells its place, in any form. ``places`` packs those longs. Documents
-    that share nothing have no row. Keys meet by 32 bits within their bucket, so about one in a thousand may
+    ``docs`` is [doc_id, text]; ``keys_of`` yields for each text an array of 64-bit keys. ``places`` has the
+    places of the shared ones in that array, as ``to_planes`` packs 32-bit numbers. Documents that share
+    nothing have no row. Keys meet by 32 bits within their bucket, so about one in a thousand may
     be named wrongly, but none is missed.
     """
     buckets = max(1, -(-n_keys // KEYS_PER_BUCKET))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in slices(frames):
-            found = list(keys_of([t.encode() for t in pdf["text"]]))
-            each = [x[0] if with_places else x for x in found]
+            each = list(keys_of([t.encode() for t in pdf["text"]]))
             doc = np.repeat(np.arange(len(each)), [len(x) for x in each])
             if len(doc):
                 ids = np.append(pdf["doc_id"].to_numpy(np.int64), NOBODY)
-                places = np.concatenate([x[1] for x in found]) if with_places else None
+                places = np.concatenate([np.arange(len(x), dtype=np.uint32) for x in each]) if with_places else None
                 yield pd.DataFrame(list(_pack(ids, doc, np.concatenate(each), places, buckets)),
                                    columns=["bucket", "docs", "counts", "keys", "places", "settled"])
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphreach.llm.documents import read, saved, texts_by_id
-from graphreach.llm.hashing import chunks, mix, prefix_sums, slices, span_hashes
+from graphreach.llm.hashing import chunks, from_planes, mix, prefix_sums, slices, span_hashes, to_planes
 from graphreach.llm.repeats import shared_keys
 
 GRAM = 20
@@ -47,10 +47,9 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def minimizers(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text the hashes of its minimizers and their places.
+    """Per text the hashes of its minimizers and the strings that they name.
 
-    A place packs the first string start that the minimizer names, the number of further starts (7 bits)
-    and the distance from the first start to the minimizer (7 bits).
+    A name covers a string start, packed with the number of further starts right after it (7 bits).
     """
     width = length - GRAM + 1
     pieces, owner, shift = [], [], []
@@ -80,7 +79,7 @@ def minimizers(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np
                     begin = np.concatenate(([first], begin))
                 more = np.diff(begin, append=first + starts) - 1
                 gram = best[begin]
-                place = (begin - first + shift[k] << 14) | more << 7 | gram - begin
+                place = (begin - first + shift[k] << 7) | more
                 # Minimizers have the least hashes; hashed again, they spread over all buckets alike.
                 found[owner[k]].append((mix(grams[gram]), place))
             first += len(pieces[k]) + 1
@@ -197,27 +196,23 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """[doc_id, spans]: the repeated stretches of the texts [doc_id, text], in parts that may overlap."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-n_bytes // ARRAY_BYTES))
-    shared = shared_keys(docs, lambda texts: minimizers(texts, length), n_bytes // 16, with_places=True).select(
-        "doc_id", "places")
+    shared = shared_keys(docs, lambda texts: (keys for keys, _ in minimizers(texts, length)), n_bytes // 16,
+                         with_places=True).select("doc_id", "places")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in slices(frames, 1 << 22):
             rows = []
             texts = [t.encode() for t in pdf["text"]]
-            places = [np.frombuffer(p, np.int64) for p in pdf["places"]]
-            doc = np.repeat(pdf["doc_id"].to_numpy(np.int64), [len(p) for p in places])
-            place = np.concatenate(places)
-            start, more, gram = place >> 14, place >> 7 & 127, place & 127
-            content, route = [], []
-            at = 0
-            for t, p in zip(texts, places):
-                s, e = start[at:at + len(p)], start[at:at + len(p)] + more[at:at + len(p)] + length
+            places, routes, content = [], [], []
+            for t, (keys, named), shared_at in zip(texts, minimizers(texts, length), pdf["places"]):
+                at = np.sort(from_planes([shared_at], np.uint32))
+                places.append(named[at])
+                routes.append(keys[at])
                 sums = prefix_sums(np.frombuffer(t, np.uint8), fold_case=False)
-                content.append(span_hashes(sums, s, e))
-                g = s + gram[at:at + len(p)]
-                route.append(mix(span_hashes(sums, g, g + GRAM)))
-                at += len(p)
-            content, route = np.concatenate(content), np.concatenate(route)
+                content.append(span_hashes(sums, named[at] >> 7, (named[at] >> 7) + (named[at] & 127) + length))
+            doc = np.repeat(pdf["doc_id"].to_numpy(np.int64), [len(p) for p in places])
+            start, more = np.concatenate(places) >> 7, np.concatenate(places) & 127
+            content, route = np.concatenate(content), np.concatenate(routes)
             sent = _smallest_owner(content, doc)
             settled = _spans(doc[~sent], start[~sent], (start + more + length)[~sent])
             yield settled.assign(bucket=-1 - settled["doc_id"] % buckets, starts=None, more=None, text=None)
@@ -231,15 +226,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 c = chosen[a:b]
                 own = b"\xff".join([texts[i][s:s + m + length] for i, s, m in zip(
                     text_of[c].tolist(), start[c].tolist(), more[c].tolist())]) + b"\xff"
-                rows.append((None, doc[c].tobytes(), int(bucket[c[0]]), start[c].astype(np.uint32).tobytes(),
+                rows.append((None, to_planes(doc[c]), int(bucket[c[0]]), to_planes(start[c].astype(np.uint32)),
                              more[c].astype(np.uint8).tobytes(), own))
             yield pd.DataFrame(rows, columns=["doc_id", "spans", "bucket", "starts", "more", "text"])
 
     def sort(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["bucket"].iloc[0] < 0:
             return pdf[["doc_id", "spans"]]
-        doc = np.frombuffer(b"".join(pdf["spans"]), np.int64)
-        start = np.frombuffer(b"".join(pdf["starts"]), np.uint32).astype(np.int64)
+        doc = from_planes(pdf["spans"], np.int64)
+        start = from_planes(pdf["starts"], np.uint32).astype(np.int64)
         more = np.frombuffer(b"".join(pdf["more"]), np.uint8).astype(np.int64)
         # No UTF-8 text has the byte 255, so it can end a segment, and as 0 it sorts before all others.
         text = np.frombuffer(b"".join(pdf["text"]) + b"\xff" * length, np.uint8) + np.uint8(1)
