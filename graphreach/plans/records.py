@@ -77,16 +77,16 @@ def key_exported_records(spark: SparkSession, export_uri: str, kind: str, out_ur
 
 def export_business_json_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "export-businesses")
-    rows = read_table(spark, folder, "businesses").dropDuplicates().select("split", *BUSINESS_FIELDS)
+    rows = read_table(spark, folder, "businesses").dropDuplicates().select("split", *BUSINESS_FIELDS, "updated_at")
     io.export_json_lines(rows, f"{out}/businesses", partition_by="split")
-    return rows
+    return rows.drop("updated_at")
 
 
 def export_member_json_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "export-members")
-    rows = read_table(spark, folder, "members").dropDuplicates().select("split", *MEMBER_FIELDS)
+    rows = read_table(spark, folder, "members").dropDuplicates().select("split", *MEMBER_FIELDS, "updated_at")
     io.export_json_lines(rows, f"{out}/members", partition_by="split")
-    return rows
+    return rows.drop("updated_at")
 
 
 def export_review_json_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

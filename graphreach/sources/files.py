@@ -8,6 +8,9 @@ writer task.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,22 +78,31 @@ def read_json_records(spark: SparkSession, uri: str, schema: T.StructType,
                       array: bool | None = None) -> DataFrame:
     """Read exported records written either as JSON arrays or as JSON lines.
 
-    With ``array=None`` each file's layout is detected: a file whose first
-    non-blank character is ``[`` is read as one array, any other as lines.
+    With ``array=None`` each file's layout is detected: a file with a line that starts with ``[`` is read as
+    one array, any other as lines, which Spark can split. A field of the schema that names a folder level,
+    such as ``split=training``, is taken from there.
     """
-    if array is True:
-        return spark.read.schema(schema).option("multiLine", True).json(uri)
-    if array is False:
-        return spark.read.schema(schema).json(uri)
-    raw = spark.read.text(uri, wholetext=True)
-    values = raw.select(F.trim(F.col("value")).alias("v"))
-    arrays = values.filter(F.col("v").startswith("["))
-    lines = values.filter(~F.col("v").startswith("[") & (F.length("v") > 0))
-    from_arrays = arrays.select(F.explode(F.from_json("v", T.ArrayType(schema))).alias("r"))
-    from_lines = (lines.select(F.explode(F.split("v", r"\r?\n")).alias("line"))
-                  .filter(F.length(F.trim("line")) > 0)
-                  .select(F.from_json("line", schema).alias("r")))
-    return from_arrays.union(from_lines).select("r.*")
+    fs, path = _fs_and_path(spark, uri)
+
+    def load(paths: str | list[str], whole: bool) -> DataFrame:
+        reader = spark.read.schema(schema).option("multiLine", whole)
+        if fs.isDirectory(path):
+            reader = reader.option("basePath", uri)
+        return reader.json(paths).select(*schema.fieldNames())
+
+    if array is not None:
+        return load(uri, array)
+    # One row for each file, as many as the driver lists for any read.
+    files = (spark.read.text(uri).groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.bool_or(F.ltrim("value").startswith("[")).alias("whole")).collect())
+    arrays, lines = ([unquote(f.file) for f in files if f.whole == whole] for whole in (True, False))
+    parts = [load(paths, whole) for paths, whole in ((arrays, True), (lines, False)) if paths]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+_INDENT = "  "
+#: Nulls are written, and times keep their microseconds.
+_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def export_json_lines(df: DataFrame, uri: str, partition_by: str | None = None) -> None:
@@ -98,65 +110,63 @@ def export_json_lines(df: DataFrame, uri: str, partition_by: str | None = None)
 
     Null fields are written as JSON null rather than left out.
     """
-    writer = df.write.mode("overwrite").option("ignoreNullFields", False)
+    writer = df.write.mode("overwrite").options(**_JSON)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(uri)
 
 
-_INDENT = "  "
-
-
 def _record_json(df: DataFrame) -> F.Column:
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON)
 
 
 def _field_json(column: F.Column) -> F.Column:
     """One value as JSON: ``to_json`` needs a struct, so the field is cut back out of ``{"f":...}``."""
-    whole = F.to_json(F.struct(column.alias("f")), {"ignoreNullFields": "false"})
+    whole = F.to_json(F.struct(column.alias("f")), _JSON)
     return F.substring(whole, F.lit(6), F.length(whole) - 6)
 
 
 def write_json_array(df: DataFrame, uri: str) -> None:
     """Indented JSON arrays: every output file is one complete array.
 
-    Each row is serialized on the executors; per partition the records are
-    joined with commas and wrapped in brackets, so no partition is gathered
-    into another task. An empty input still writes one ``[]`` file.
+    Records are written line by line as they come, so a task holds one batch of them. An empty input still
+    writes one ``[]`` file.
     """
-    rows = df.select(F.concat(F.lit(_INDENT), _record_json(df)).alias("rec"))
-    _write_documents(rows, uri, "[", "]")
+    import pandas as pd
 
+    def lines(batches):
+        held = None
+        for pdf in batches:
+            records = pdf["record"].tolist()
+            if records:
+                before = ["["] if held is None else [held + ","]
+                held = records.pop()
+                yield pd.DataFrame({"value": before + [r + "," for r in records]})
+        if held is not None:
+            yield pd.DataFrame({"value": [held, "]"]})
 
-def write_keyed_json(keyed: DataFrame, uri: str, key: str = "key", value: str | None = None) -> None:
-    """Indented JSON objects from key to value; each output file is one object.
+    records = df.select(F.concat(F.lit(_INDENT), _record_json(df)).alias("record"))
+    records.mapInPandas(lines, "value string").write.mode("overwrite").text(uri)
+    if df.sparkSession.read.text(uri).isEmpty():
+        _one_line(df.sparkSession, "[]").write.mode("overwrite").text(uri)
 
-    ``value`` names one column; by default every non-key column forms the
-    value record. Keys are escaped by serializing them as JSON strings, and
-    null fields are written as JSON null. An empty input still writes ``{}``.
-    """
-    if value is None:
-        val = _record_json(keyed.select(*[c for c in keyed.columns if c != key]))
-    else:
-        val = _field_json(F.col(value))
-    key_json = _field_json(F.col(key))
-    rows = keyed.select(F.concat(F.lit(_INDENT), key_json, F.lit(": "), val).alias("rec"))
-    _write_documents(rows, uri, "{", "}")
 
+def _one_line(spark: SparkSession, line: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(line).alias("value"))
 
-def _write_documents(rows: DataFrame, uri: str, open_: str, close: str) -> None:
-    """Join each partition's records into one bracketed document and write it as a text file."""
-    import pandas as pd
 
-    def wrap(batches):
-        records = []
-        for pdf in batches:
-            records.extend(pdf["rec"].tolist())
-        if records:
-            yield pd.DataFrame({"value": [open_ + "\n" + ",\n".join(records) + "\n" + close]})
-
-    spark = rows.sparkSession
-    rows.mapInPandas(wrap, "value string").write.mode("overwrite").text(uri)
-    if spark.read.text(uri).isEmpty():
-        (spark.createDataFrame([(open_ + close,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(uri))
+def write_keyed_json(keyed: DataFrame, uri: str, key: str = "key", value: str | None = None) -> None:
+    """One indented JSON object from key to value, in the order of the keys.
+
+    The part files, joined in the order of their names, form the object: no task holds more than its own
+    records. ``keyed`` has one row per key; rows with a null key are left out. ``value`` names one column; by
+    default all columns but the key form the value record. Null fields are written as JSON null.
+    """
+    spark = keyed.sparkSession
+    val = _field_json(F.col(value)) if value else _record_json(keyed.drop(key))
+    named = keyed.filter(F.col(key).isNotNull())
+    least = named.agg(F.min(key)).first()[0]
+    comma = F.when(F.col(key) == F.lit(least), _INDENT).otherwise("," + _INDENT)
+    records = (named.select(F.col(key).alias("key"), F.concat(comma, _field_json(F.col(key)), F.lit(": "), val)
+                            .alias("value")).orderBy("key").select("value"))
+    _one_line(spark, "{").union(records).union(_one_line(spark, "}")).write.mode("overwrite").text(uri)

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from graphreach.operators import records as rec
 from graphreach.functions.columns import md5_draw
 from graphreach.operators.sequence import number_rows, prefix_sum, sample_by_trial
+from graphreach.plans import records
 from graphreach.sources import files as io
 from graphreach.sources import text_graphs as tg
 from graphreach.sources import typed_tables as tt
-from graphreach.sources.tables import SCHEMAS
+from graphreach.sources.tables import SCHEMAS, read_table
+
+from .conftest import table_folder
 
 
 
@@ -70,6 +73,12 @@ def _read_documents(folder):
     return docs
 
 
+def _read_object(folder):
+    """The JSON object that the part files form in the order of their names."""
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return json.loads("".join(open(f"{folder}/{p}", encoding="utf-8").read() for p in parts))
+
+
 def test_json_array_round_trip(spark, scratch):
     # Made-up review text with quotes, line breaks, CJK and emoji.
     rows = [("r1", 'say "hi"\r\nnext line', 5), ("r2", "味道很好 🍜", None), ("r3", "", 3), ("r4", None, 1)]
@@ -88,12 +97,9 @@ def test_keyed_json_last_record_wins(spark, scratch):
                                     "user_id string, business_id string, stars int, seq int")
     keyed = rec.key_by_pair(reviews, ["user_id", "business_id"], "stars", ["seq"])
     io.write_keyed_json(keyed, f"{scratch}/k", key="key", value="stars")
-    merged = {}
-    for d in _read_documents(f"{scratch}/k"):
-        merged.update(d)
-    assert merged == {"u1,b1": 5, "u2,b1": 4}
+    assert _read_object(f"{scratch}/k") == {"u1,b1": 5, "u2,b1": 4}
     io.write_keyed_json(keyed.limit(0), f"{scratch}/k0", key="key", value="stars")
-    assert _read_documents(f"{scratch}/k0") == [{}]
+    assert _read_object(f"{scratch}/k0") == {}
 
 
 def test_keyed_json_rejects_null_key_parts(spark):
@@ -109,12 +115,12 @@ def test_keyed_records_keep_nulls(spark, scratch):
                                      "categories array<string>, city string, split string, v int")
     latest = rec.latest_versions(df, "business_id", ["v"]).drop("split", "v")
     io.write_keyed_json(latest, f"{scratch}/b", key="business_id")
-    doc = _read_documents(f"{scratch}/b")[0]
+    doc = _read_object(f"{scratch}/b")
     assert doc == {"b1": {"stars": 3.5, "name": "Joe's", "review_count": 4, "categories": ["Food", "food"],
                           "city": " Corvale "}}
     older = rec.latest_versions(df.filter("v = 1"), "business_id", ["v"]).drop("split", "v")
     io.write_keyed_json(older, f"{scratch}/b1", key="business_id")
-    assert _read_documents(f"{scratch}/b1")[0]["b1"]["city"] is None
+    assert _read_object(f"{scratch}/b1")["b1"]["city"] is None
 
 
 def test_json_records_both_layouts(spark, scratch):
@@ -223,5 +229,26 @@ def test_keyed_json_keeps_line_separators_in_keys(spark, scratch):
     key = "made\u2028up\nkey"
     io.write_keyed_json(spark.createDataFrame([(key, 3)], "key string, stars int").coalesce(1),
                         f"{scratch}/keyed", value="stars")
-    text = "\n".join(r.value for r in spark.read.text(f"{scratch}/keyed", wholetext=True).collect())
-    assert json.loads(text) == {key: 3}
+    assert _read_object(f"{scratch}/keyed") == {key: 3}
+
+
+def test_keyed_json_is_one_object_over_many_files(spark, scratch):
+    keyed = spark.range(500).selectExpr("cast(id as string) as key", "id as n").repartition(7)
+    io.write_keyed_json(keyed, f"{scratch}/many", value="n")
+    assert _read_object(f"{scratch}/many") == {str(i): i for i in range(500)}
+
+
+@pytest.mark.parametrize("table", ["businesses", "members"])
+def test_keying_an_export_equals_keying_the_table(spark, scratch, table):
+    folder = table_folder("sf0.001")
+    export, kind, direct = {
+        "businesses": (records.export_business_json_lines, "business", records.business_key_records),
+        "members": (records.export_member_json_lines, "member", records.member_key_records)}[table]
+    source = read_table(spark, folder, table)
+    expected = sorted(map(repr, direct(source).collect()))
+    export(spark, folder, f"{scratch}/lines-{table}")
+    io.write_json_array(source, f"{scratch}/array-{table}")
+    for exported in (f"{scratch}/lines-{table}/{table}", f"{scratch}/array-{table}"):
+        keyed = records.key_exported_records(spark, exported, kind, f"{exported}-keyed")
+        assert sorted(map(repr, keyed.collect())) == expected
+        assert len(_read_object(f"{exported}-keyed")) == len(expected) > 0
