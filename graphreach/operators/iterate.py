@@ -129,7 +129,7 @@ class RoundStore:
             for old in self._written[:-2]:
                 remove_path(self.spark, self._round_uri(old))
             self._written = self._written[-2:]
-        return self.load(k)
+        return self.spark.read.schema(df.schema).parquet(self._round_uri(k))
 
     def save_meta(self, k: int, meta: dict) -> None:
         write_text_file(self.spark, f"{self.folder}/meta-{k:05d}.json", json.dumps(meta))
@@ -147,4 +147,6 @@ def materialize(spark: SparkSession, df: DataFrame, uri: str) -> DataFrame:
     """
     if not path_exists(spark, f"{uri}/_SUCCESS"):
         df.write.mode("overwrite").parquet(uri)
+        # With a known schema, Spark starts no job to find it.
+        return spark.read.schema(df.schema).parquet(uri)
     return spark.read.parquet(uri)
