@@ -13,6 +13,9 @@ strings have to meet in one task without sending every suffix of the corpus:
 3. A task builds one suffix array over its segments by two-stage sorting (Itoh and Tanaka, 1999): it sorts
    only the suffixes that are smaller than their successors, and one scan over the buckets of first bytes
    puts all others in place. Neighbours in the array with a common prefix of ``length`` bytes are repeats.
+4. Where a common passage ends, each document goes on differently, so one minimizer can have different
+   segments in millions of documents. The strings of such crowded minimizers meet one by one instead, each
+   in the task of its own 64-bit hash, and of equal strings in a batch only those of the smallest id travel.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from graphreach.llm.documents import read, saved, texts_by_id
 from graphreach.llm.hashing import chunks, from_planes, mix, prefix_sums, slices, span_hashes, to_planes
-from graphreach.llm.repeats import shared_keys
+from graphreach.llm.repeats import KEYS_PER_BUCKET, shared_keys
 
 GRAM = 20
 #: Longest piece of one text that is searched for minimizers at a time.
@@ -34,6 +37,9 @@ PIECE = 1 << 18
 #: Corpus text for which there is one suffix array. The array covers the segments of that much text, and sorting
 #: it takes some hundred bytes of memory per byte.
 ARRAY_BYTES = 1_000_000
+#: One slice of text in so many is counted to find crowded minimizers. The count only decides where strings meet.
+SLICES_PER_COUNTED = 16
+SLICE_CHARS = 4096
 SPANS = "doc_id long, spans binary"
 
 
@@ -192,12 +198,56 @@ def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFra
                          "spans": [p.tobytes() for p in np.split(pairs, edge[1:])] if len(docs) else []})
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """[doc_id, spans]: the repeated stretches of the texts [doc_id, text], in parts that may overlap."""
+def _runs(docs: np.ndarray, starts: np.ndarray, length: int) -> pd.DataFrame:
+    """The spans of strings, with neighbouring starts of one document as one span."""
+    fresh = np.concatenate(([True], (np.diff(starts) != 1) | (np.diff(docs) != 0))) if len(starts) else np.empty(0, bool)
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(starts))[:len(first)] - 1
+    return _spans(docs[first], starts[first], starts[last] + length)
+
+
+def crowded_minimizers(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """Hashes of the minimizers whose segments might fill a quarter of an array, and about how many strings they have."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in slices(frames):
+            first = mix(pdf["doc_id"].to_numpy(np.int64).view(np.uint64)) % np.uint64(SLICES_PER_COUNTED)
+            parts = [text[a:a + SLICE_CHARS + length - 1].encode() for text, k in zip(pdf["text"], first.tolist())
+                     for a in range(k * SLICE_CHARS, len(text), SLICES_PER_COUNTED * SLICE_CHARS)]
+            if parts:
+                keys, n = np.unique(np.concatenate([keys for keys, _ in minimizers(parts, length)]), return_counts=True)
+                yield pd.DataFrame({"minimizer": keys.view(np.int64), "n": n})
+
+    # A segment has about as many strings as there are bytes between minimizers.
+    strings = (length - GRAM + 2) // 2
+    least = max(2, ARRAY_BYTES // (4 * (length + strings) * SLICES_PER_COUNTED))
+    found = (docs.select("doc_id", "text").mapInPandas(count, "minimizer long, n long")
+             .groupBy("minimizer").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas())
+    return found["minimizer"].to_numpy(np.int64).view(np.uint64), int(found["n"].sum()) * SLICES_PER_COUNTED * strings
+
+
+def segments(docs: DataFrame, length: int) -> DataFrame:
+    """What has to meet, by bucket: segments of shared minimizers, strings of crowded ones, and settled spans.
+
+    Rows of strings have no ``more``, and their hashes as ``text``. Buckets of settled spans are negative.
+    """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-n_bytes // ARRAY_BYTES))
     shared = shared_keys(docs, lambda texts: (keys for keys, _ in minimizers(texts, length)), n_bytes // 16,
                          with_places=True).select("doc_id", "places")
+    crowded, n_strings = crowded_minimizers(docs, length)
+    string_buckets = n_strings // KEYS_PER_BUCKET + 1
+    known = docs.sparkSession.sparkContext.broadcast(crowded)
+
+    def strings(texts: list[bytes], text_of: np.ndarray, start: np.ndarray, more: np.ndarray) -> tuple:
+        """Place in ``texts``, start and hash of every string of the segments, which are in the order of the texts."""
+        edges = np.searchsorted(text_of, np.arange(len(texts) + 1))
+        found = []
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            count = more[edges[i]:edges[i + 1]] + 1
+            at = np.repeat(start[edges[i]:edges[i + 1]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            sums = prefix_sums(np.frombuffer(texts[i], np.uint8), fold_case=False)
+            found.append((np.full(len(at), i), at, span_hashes(sums, at, at + length)))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in slices(frames, 1 << 22):
@@ -218,7 +268,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield settled.assign(bucket=-1 - settled["doc_id"] % buckets, starts=None, more=None, text=None)
             text_of = np.repeat(np.arange(len(texts)), [len(p) for p in places])
             bucket = ((route >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            chosen = np.flatnonzero(sent)
+            single = sent & np.isin(route, known.value)
+            if single.any():
+                string_text, at, string = strings(texts, text_of[single], start[single], more[single])
+                string_doc = pdf["doc_id"].to_numpy(np.int64)[string_text]
+                least = _smallest_owner(string, string_doc)
+                settled = _runs(string_doc[~least], at[~least], length)
+                yield settled.assign(bucket=-1 - settled["doc_id"] % buckets, starts=None, more=None, text=None)
+                string_doc, at, string = string_doc[least], at[least], string[least]
+                part = ((string >> np.uint64(32)) * np.uint64(string_buckets) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                for c in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    rows.append((None, to_planes(string_doc[c]), buckets + int(part[c[0]]),
+                                 to_planes(at[c].astype(np.uint32)), None, to_planes(string[c])))
+            chosen = np.flatnonzero(sent & ~single)
             # By minimizer, so that similar segments are neighbours and compress well.
             chosen = chosen[np.argsort(route[chosen], kind="stable")]
             edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1, append=buckets))
@@ -230,11 +293,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                              more[c].astype(np.uint8).tobytes(), own))
             yield pd.DataFrame(rows, columns=["doc_id", "spans", "bucket", "starts", "more", "text"])
 
+    return (docs.join(shared.hint("shuffle_hash"), "doc_id")
+            .mapInPandas(cut, "doc_id long, spans binary, bucket long, starts binary, more binary, text binary"))
+
+
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """[doc_id, spans]: the repeated stretches of the texts [doc_id, text], in parts that may overlap."""
     def sort(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["bucket"].iloc[0] < 0:
             return pdf[["doc_id", "spans"]]
         doc = from_planes(pdf["spans"], np.int64)
         start = from_planes(pdf["starts"], np.uint32).astype(np.int64)
+        if pdf["more"].iloc[0] is None:
+            again = ~_smallest_owner(from_planes(pdf["text"], np.uint64), doc)
+            order = np.lexsort((start[again], doc[again]))
+            return _runs(doc[again][order], start[again][order], length)
         more = np.frombuffer(b"".join(pdf["more"]), np.uint8).astype(np.int64)
         # No UTF-8 text has the byte 255, so it can end a segment, and as 0 it sorts before all others.
         text = np.frombuffer(b"".join(pdf["text"]) + b"\xff" * length, np.uint8) + np.uint8(1)
@@ -247,14 +320,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         again = _repeated(text, np.repeat(begin, count) + inner, np.repeat(doc, count), length)
         doc, at = np.repeat(doc, count)[again], (np.repeat(start, count) + inner)[again]
-        fresh = np.concatenate(([True], (np.diff(at) != 1) | (np.diff(doc) != 0))) if len(at) else again[:0]
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], len(at))[:len(first)] - 1
-        return pd.concat([whole, _spans(doc[first], at[first], at[last] + length)])
-
-    segments = (docs.join(shared.hint("shuffle_hash"), "doc_id")
-                .mapInPandas(cut, "doc_id long, spans binary, bucket long, starts binary, more binary, text binary"))
-    return segments.groupBy("bucket").applyInPandas(sort, SPANS)
+        return pd.concat([whole, _runs(doc, at, length)])
+
+    return segments(docs, length).groupBy("bucket").applyInPandas(sort, SPANS)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
