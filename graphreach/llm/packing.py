@@ -42,7 +42,11 @@ def _exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
         rest = gap - a
         b = np.arange(1, rest)
         triples = np.minimum(left[b], left[rest - b])
-        triples[(b == a) | (rest - b == a) | (b * 2 == rest)] = 0  # the same length twice is left to best fit
+        # A length that is used more than once lasts for fewer sequences.
+        if a < rest:
+            triples[[a - 1, rest - a - 1]] = min(left[a] // 2, left[rest - a])
+        if rest % 2 == 0:
+            triples[rest // 2 - 1] = left[rest // 2] // (3 if a * 2 == rest else 2)
         if len(b) and min(triples.max(), left[a]) > best:
             best = min(triples.max(), left[a])
             found = (a, int(b[triples.argmax()]), rest - int(b[triples.argmax()]))
