@@ -1,9 +1,9 @@
 """Cleans a document table and packs it into training sequences.
 
 Stages, each on the rows that the one before it kept: drop documents of low quality, keep one of each group of
-near duplicates, drop documents with benchmark passages, mask secrets, and lay the rest out in sequences. The
-first four return the columns of ``documents``. Rows without an id cannot be judged by id: they stay in as they
-are until the layout, which leaves them out.
+near duplicates, drop documents with benchmark passages, mask secrets, and pack the token ids of the rest into
+sequences. The first four return the columns of ``documents``. Rows without an id cannot be judged by id: they
+stay in as they are until the packing, which leaves them out.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from graphreach.llm.decontaminate import benchmark_overlaps
 from graphreach.llm.documents import read, saved
 from graphreach.llm.jaccard_join import near_duplicates
-from graphreach.llm.packing import packing_layout
+from graphreach.llm.packing import place, token_pieces
 from graphreach.llm.quality import quality_scores
 from graphreach.llm.secret_scan import redacted, secret_spans
 
@@ -50,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packing_layout(docs)
+    """The token ids of each piece of each document, and where they lie in sequences of 1024 tokens."""
+    return place(token_pieces(docs))
 
 
 STAGES = [

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from graphreach.llm.packing import END_OF_TEXT
+from graphreach.llm.tokens import ranks_path, token_ids
 
 
 def test_stages_keep_and_drop(spark, scratch):
@@ -36,4 +40,6 @@ def test_stages_keep_and_drop(spark, scratch):
     assert ids["benchmark"] == ids["secrets"] == clean | {302}
     masked = kept.filter("doc_id = 302").first()
     assert masked.text.endswith(" [secret]") and masked.n_chars == len(masked.text)
-    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == ids["secrets"] - {None}
+    packed = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert packed.keys() == ids["secrets"] - {None}
+    assert np.frombuffer(packed[302].ids, "<u4").tolist() == [*token_ids([masked.text], ranks_path())[0], END_OF_TEXT]
