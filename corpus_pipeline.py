@@ -3,7 +3,8 @@
 Stages, each on the rows that the one before it kept: drop documents of low quality, keep one of each group of
 near duplicates, drop documents with benchmark passages, mask secrets, and pack the token ids of the rest into
 sequences. The first four return the columns of ``documents``. Rows without an id cannot be judged by id: they
-stay in as they are until the packing, which leaves them out.
+stay until the packing, which leaves them out. Rows with the same id are kept or dropped together, as their greatest text
+is judged. Null texts are judged as empty ones.
 """
 
 from __future__ import annotations
@@ -39,19 +40,29 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date."""
-    found = secret_spans(docs).filter(F.size("spans") > 0).select(
-        "doc_id", redacted(F.col("text"), F.col("spans")).alias("masked"))
-    joined = docs.join(saved(found, "masked-texts"), "doc_id", "left")
-    changed = {"text": F.coalesce("masked", "text")}
+    """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date.
+
+    Each row is masked by its own text, also where ids are missing or repeated. A null text stays null.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = (secret_spans(docs.select(row.alias("doc_id"), "text")).filter(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("row"), "text", redacted(F.col("text"), F.col("spans")).alias("masked")))
+    joined = docs.withColumn("_row", row).alias("d").join(
+        saved(found, "masked-texts").alias("f"), F.expr("d._row = f.row AND d.text = f.text"), "left")
+    changed = {"text": F.expr("coalesce(f.masked, d.text)")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("masked").isNotNull(), F.length("masked")).otherwise(F.col("n_chars"))
-    return joined.withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.expr("if(f.masked IS NULL, d.n_chars, length(f.masked))")
+    return joined.select(*(changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, and where they lie in sequences of 1024 tokens."""
-    return place(token_pieces(docs))
+    """The token ids of each piece of each document, and where they lie in sequences of 1024 tokens.
+
+    Pieces find their places without their ids, which join them at the end. A null text is its end token alone; of
+    rows with the same id, the greatest text counts.
+    """
+    pieces = saved(token_pieces(docs), "tokenised-texts")
+    return place(pieces.drop("ids")).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 
 STAGES = [
