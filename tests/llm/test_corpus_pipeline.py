@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from graphreach.llm.packing import END_OF_TEXT
@@ -40,6 +41,11 @@ def test_stages_keep_and_drop(spark, scratch):
     assert ids["benchmark"] == ids["secrets"] == clean | {302}
     masked = kept.filter("doc_id = 302").first()
     assert masked.text.endswith(" [secret]") and masked.n_chars == len(masked.text)
+    # Made-up credentials under a repeated id, without an id and beside a column named like the masked text.
+    odd = spark.createDataFrame([(1, "z"), (1, "password=aaaaaaaa1"), (None, "password=aaaaaaaa1"), (2, None)],
+                                "doc_id long, text string").withColumn("masked", F.lit(0))
+    assert sorted(map(tuple, corpus_pipeline.mask_secrets(spark, odd, scratch).collect()), key=repr) == [
+        (1, "[secret]", 0), (1, "z", 0), (2, None, 0), (None, "[secret]", 0)]
     packed = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
     assert packed.keys() == ids["secrets"] - {None}
     assert np.frombuffer(packed[302].ids, "<u4").tolist() == [*token_ids([masked.text], ranks_path())[0], END_OF_TEXT]
