@@ -2,11 +2,11 @@
 
 A two-hop walk is a pair of edges a -> b -> c; b and c may equal a. Counting
 walks never expands them: the walks from a are the sum of outdeg(b) over its
-edges a -> b. Distinct ends need the (a, c) pairs, so those are produced by
-one equi-join on b (split across tasks for hub vertices by the skew-join
-handling), de-duplicated, and counted with partial aggregation. Seeds, when
-given, are applied with a semi-join before the second hop so that only their
-walks are expanded.
+edges a -> b. Distinct ends of all vertices are held as sets of bits, which
+merge before they are shuffled. For seeds, a semi-join before the second hop
+sees to it that only their walks are expanded; the (a, c) pairs are then
+de-duplicated and counted. Both joins on b deal the links of a hub over many
+tasks.
 
 ``approx_two_hop_reach`` avoids the pair expansion altogether: every vertex
 keeps a HyperLogLog sketch of its out-neighbours, and a's estimate is the
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
 from .graph import Graph, out_degrees
+from .hub_join import hub_join
+from .reach_sets import numbered_links, set_sizes, two_hop_sets
 
 
 def two_hop_path_count(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ def two_hop_walks(g: Graph, starts: DataFrame | None = None, ends: DataFrame | N
         first = first.join(starts.select(F.col("id").alias("a")), "a", "left_semi")
     if ends is not None:
         second = second.join(ends.select(F.col("id").alias("c")), "c", "left_semi")
-    return first.join(second, "b").select("a", "b", "c")
+    return hub_join(first, second, "b").select("a", "b", "c")
 
 
 def two_hop_pairs(g: Graph, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
@@ -54,20 +56,29 @@ def two_hop_pairs(g: Graph, starts: DataFrame | None = None, ends: DataFrame | N
     return two_hop_walks(g, starts, ends).select("a", "c").distinct()
 
 
+def _sizes_by_id(numbers: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    return (numbers.join(set_sizes(sets), F.col("number") == F.col("a"), "left")
+            .select("id", F.coalesce("size", F.lit(0).cast("long")).alias(name)))
+
+
 def two_hop_reach(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """[id, reach]: distinct two-hop ends of each vertex (or seed), 0 when none."""
-    starts = g.vertices.select("id") if seeds is None else seeds.select("id").distinct()
-    pairs = two_hop_pairs(g, starts=None if seeds is None else starts)
-    counts = pairs.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+    if seeds is None:
+        numbers, links = numbered_links(g)
+        return _sizes_by_id(numbers, two_hop_sets(links), "reach")
+    starts = seeds.select("id").distinct()
+    counts = two_hop_pairs(g, starts=starts).groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
     return (starts.join(counts, "id", "left")
             .select("id", F.coalesce(F.col("reach"), F.lit(0)).cast("long").alias("reach")))
 
 
 def two_hop_audience(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """[id, audience]: distinct starts of two-hop walks into each vertex (or seed), 0 when none."""
-    targets = g.vertices.select("id") if seeds is None else seeds.select("id").distinct()
-    pairs = two_hop_pairs(g, ends=None if seeds is None else targets)
-    counts = pairs.groupBy(F.col("c").alias("id")).agg(F.count(F.lit(1)).alias("audience"))
+    if seeds is None:
+        numbers, links = numbered_links(g)
+        return _sizes_by_id(numbers, two_hop_sets(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "audience")
+    targets = seeds.select("id").distinct()
+    counts = two_hop_pairs(g, ends=targets).groupBy(F.col("c").alias("id")).agg(F.count(F.lit(1)).alias("audience"))
     return (targets.join(counts, "id", "left")
             .select("id", F.coalesce(F.col("audience"), F.lit(0)).cast("long").alias("audience")))
 

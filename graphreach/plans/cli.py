@@ -2,7 +2,7 @@
 
     python -m graphreach.plans.cli NAME --input IN --output OUT
 
-NAME is a job function of ``friends``, ``matrices``, ``edgelists``,
+NAME is a job function of ``friends``, ``campaigns``, ``matrices``, ``edgelists``,
 ``records`` or ``reading`` (for example ``pagerank_top20``); IN is the folder
 holding the input tables. The rows are written to OUT as Parquet.
 """
@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 
 from ..session import build_session
-from . import edgelists, friends, matrices, reading, records
+from . import campaigns, edgelists, friends, matrices, reading, records
 
-MODULES = (friends, matrices, edgelists, records, reading)
+MODULES = (friends, campaigns, matrices, edgelists, records, reading)
 
 
 def find_job(name: str):

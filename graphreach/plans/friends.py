@@ -20,6 +20,7 @@ from ..operators import graph as gr
 from ..operators import influence as inf
 from ..operators import reach, sequence
 from ..operators.iterate import input_fingerprint, materialize
+from ..operators.local_moves import modular_communities
 from ..operators.pagerank import pagerank, top_ranked
 from ..session import run_folder
 from ..sources.tables import read_table, table_path
@@ -350,67 +351,13 @@ def friend_component_modularity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(F.col("clusters").cast("long").alias("components"), "modularity")
 
 
-def _friend_girvan_newman_rounds(net: FriendNetwork, max_rounds: int) -> list[tuple]:
-    """Rounds 0..max_rounds of Girvan-Newman on the undirected friend graph.
+def friend_communities(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """[id, community, modularity]: the friend graph split into communities of high modularity.
 
-    Each round scores every remaining edge with the join-based Brandes
-    search, removes all edges tied for the top score (10 decimals), and
-    labels the components again; modularity uses the original graph.
-    Returns (round, clusters, removed, modularity, labels [g, v, community]) per round.
+    With ``state``, a stopped run goes on after its last completed round.
     """
-    spark = net.spark
-    vertices, original = _undirected_keyed(net)
-    rounds = []
-    edges = original
-    labels = net.components().select(F.lit("friends").alias("g"), F.col("id").alias("v"),
-                                     F.col("component").alias("community"))
-    removed = 0
-    for r in range(0, max_rounds + 1):
-        if r > 0:
-            if edges.isEmpty():
-                break
-            _, scores = cm.brandes(vertices, edges, f"{net.state}/round-{r:03d}/brandes")
-            cut = materialize(spark, cm.max_betweenness_edges(scores).select("g", "src", "dst"),
-                              f"{net.state}/round-{r:03d}/cut")
-            removed = cut.count()
-            edges = materialize(spark, edges.join(cut, ["g", "src", "dst"], "left_anti"),
-                                f"{net.state}/round-{r:03d}/edges")
-            comp = cc.connected_components(
-                gr.Graph(net.graph.vertices, edges.select("src", "dst")), f"{net.state}/round-{r:03d}/components")
-            labels = materialize(spark, comp.select(F.lit("friends").alias("g"), F.col("id").alias("v"),
-                                                    F.col("component").alias("community")),
-                                 f"{net.state}/round-{r:03d}/labels")
-        scored = cm.modularity(vertices, original, labels).first()
-        clusters, score = (scored["clusters"], scored["modularity"]) if scored else (0, None)
-        rounds.append((r, int(clusters), int(removed), score, labels))
-    return rounds
-
-
-def friend_girvan_newman(spark: SparkSession, folder: str, max_rounds: int = 3,
-                         state: str | None = None) -> DataFrame:
-    """Girvan-Newman on the whole undirected friend graph, best of rounds 0..max_rounds.
-
-    Exact Girvan-Newman needs up to one round per edge, each a full
-    betweenness pass, so the whole graph runs a bounded number of rounds and
-    the result is the best partition among them (highest modularity at 10
-    decimals, earliest on ties). Returns [id, community, round, modularity].
-    """
-    net = FriendNetwork.load(spark, folder, state, job="friend-girvan-newman")
-    rounds = _friend_girvan_newman_rounds(net, max_rounds)
-    best = max(rounds, key=lambda t: (round(t[3], 10) if t[3] is not None else float("-inf"), -t[0]))
-    r, _, _, score, labels = best
-    return labels.select(F.col("v").alias("id"), F.col("community"),
-                         F.lit(r).cast("int").alias("round"), F.lit(score).cast("double").alias("modularity"))
-
-
-def friend_girvan_newman_levels(spark: SparkSession, folder: str, max_rounds: int = 3,
-                                state: str | None = None) -> DataFrame:
-    """[round, clusters, removed, modularity] of rounds 0..max_rounds on the friend graph."""
-    net = FriendNetwork.load(spark, folder, state, job="friend-girvan-newman-levels")
-    rounds = _friend_girvan_newman_rounds(net, max_rounds)
-    # One row per round: a table of loop counters, at most max_rounds + 1 rows.
-    return spark.createDataFrame([(r, c, k, q) for r, c, k, q, _ in rounds],
-                                 "round int, clusters int, removed int, modularity double")
+    net = FriendNetwork.load(spark, folder, state, job="friend-communities")
+    return modular_communities(net.graph, f"{net.state}/communities")
 
 
 def mutual_link_fraction(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from graphreach.plans import edgelists, friends, matrices, reading, records
+from graphreach.plans import campaigns, edgelists, friends, matrices, reading, records
 from graphreach.plans.reference import reference_names, reference_sql
 
 from .conftest import duck, normalized, table_folder
 
-MODULES = (friends, matrices, edgelists, records, reading)
+MODULES = (friends, campaigns, matrices, edgelists, records, reading)
 
 
 def job(name):
