@@ -29,6 +29,23 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None,
     return reader.csv(uri)
 
 
+#: Text fields unchanged in both directions: blanks stay, and a quote inside quotes is doubled.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+def read_csv_lines(spark: SparkSession, uri: str, fields: list[str]) -> DataFrame:
+    """[*fields, rejected]: CSV lines with a header as text fields, none of which may be missing.
+
+    ``rejected`` holds the text of a line that has another number of fields or an empty one, and is null for all others. Write the
+    rows before filtering them: with fewer fields to read, Spark would find other lines at fault.
+    """
+    schema = ", ".join(f"`{f}` string" for f in [*fields, "rejected"])
+    rows = spark.read.csv(uri, schema=schema, header=True, columnNameOfCorruptRecord="rejected", **CSV_TEXT)
+    missing = F.greatest(*(F.col(f).isNull() for f in fields), F.lit(False))
+    line = F.array_join(F.array(*map(F.col, fields)), ",", "")
+    return rows.withColumn("rejected", F.coalesce("rejected", F.when(missing, line)))
+
+
 def write_csv(df: DataFrame, uri: str, header: bool = False) -> None:
     """Write CSV part files in parallel."""
     df.write.mode("overwrite").option("header", header).csv(uri)
@@ -58,8 +75,8 @@ def _rename_options(jvm, option):
 
 
 def write_single_csv(df: DataFrame, file_uri: str, header: bool = True,
-                     order_by: list[str] | None = None) -> str:
-    """Deliver a result as exactly one CSV file at ``file_uri``.
+                     order_by: list[str] | None = None, **options) -> str:
+    """Deliver a result as exactly one CSV file at ``file_uri``, written with Spark's ``options``.
 
     Only the final, reduced result (one row per business, say) goes through
     the single writer task; everything upstream stays parallel.
@@ -69,7 +86,7 @@ def write_single_csv(df: DataFrame, file_uri: str, header: bool = True,
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    one.write.mode("overwrite").option("header", header).csv(parts_uri)
+    one.write.mode("overwrite").options(header=header, **options).csv(parts_uri)
     _single_part_to_file(spark, parts_uri, file_uri, ".csv")
     return file_uri
 
