@@ -20,6 +20,8 @@ WINDOW = 13
 SHORTEST_ITEM = 8
 #: Largest sides sent to every executor, at 40 bytes a row; larger ones are shuffled.
 BROADCAST_ROWS = 250_000
+#: Hits of one text that are compared together, on average.
+HITS_PER_BATCH = 1 << 15
 
 
 def _seeds(hashed: DataFrame, *keep: str) -> DataFrame:
@@ -45,17 +47,27 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("hashes"))
              .filter(F.size("hashes") >= SHORTEST_ITEM).filter("item_id IS NOT NULL").distinct())
     items = saved(items, "benchmark-items")
-    seeds = saved(_seeds(items, "item_id").withColumnRenamed("place", "item_place"), "benchmark-seeds")
+    seeds = saved(_seeds(items.withColumn("item_words", F.size("hashes")), "item_id", "item_words")
+                  .withColumnRenamed("place", "item_place"), "benchmark-seeds")
     hits = (_seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("hashes")), "doc_id")
             .join(small_side(seeds, BROADCAST_ROWS), "seed")
-            .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+            .select("doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     hits = saved(hits, "benchmark-hits")
 
-    found = docs.join(small_side(hits, BROADCAST_ROWS), "doc_id").select(
-        "doc_id", "item_id", "shift", word_hashes(F.col("text")).alias("doc_hashes"))
+    # A text is hashed once for a whole batch of its hits; each hit then takes the words beside its item.
+    crowded = hits.groupBy("doc_id").agg(F.ceil(F.count(F.lit(1)) / HITS_PER_BATCH).alias("n_batches")).filter("n_batches > 1")
+    batch = F.pmod(F.xxhash64("item_id", "shift"), F.coalesce("n_batches", F.lit(1)))
+    batches = (hits.join(small_side(crowded, BROADCAST_ROWS), "doc_id", "left").groupBy("doc_id", batch.alias("batch"))
+               .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("hits")))
+    hashed = docs.join(small_side(saved(batches, "benchmark-batches"), BROADCAST_ROWS // 100), "doc_id").select(
+        "doc_id", "hits", word_hashes(F.col("text")).alias("doc_hashes"))
     # Negative places are before the document's start and equal nothing.
-    same = F.transform("hashes", lambda h, i: F.when(
-        F.get("doc_hashes", F.when(i + F.col("shift") >= 0, i + F.col("shift"))) == h, 1).otherwise(0))
+    beside = lambda hit: F.transform(F.sequence(hit["shift"], hit["shift"] + hit["item_words"] - 1), lambda at: F.get(
+        F.col("doc_hashes"), F.when(at >= 0, at)))
+    found = hashed.select("doc_id", F.explode_outer(F.transform("hits", lambda hit: F.struct(
+        hit["item_id"].alias("item_id"), hit["item_words"].alias("item_words"), hit["shift"].alias("shift"),
+        beside(hit).alias("words")))).alias("hit")).select("doc_id", "hit.*")
+    same = F.zip_with("hashes", "words", lambda h, w: F.when(h == w, 1).otherwise(0))
 
     def slide(state: Column, x: Column) -> Column:
         window = F.slice(F.concat(F.array(x), state["window"]), 1, WINDOW)

@@ -9,6 +9,7 @@ rules only; all work on texts runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as kinds
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from graphreach.llm.documents import lower_ascii, read, saved, small_side, texts_by_id
 
 BROADCAST_ROWS = 250_000
+#: Matches gathered at a time, and characters of a piece of text.
+BLOCK = 32
+PIECE = 1024
 
 
 @dataclass(frozen=True)
@@ -111,6 +115,34 @@ def _candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .select("doc_id", kept.alias("rules")).filter(F.size("rules") > 0))
 
 
+def _running(items: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` gives for each item, in order, nulls left out.
+
+    ``step`` takes the number that the item before it passed on, at first 0, and the item; it returns the next
+    number and a value. ``none`` is an empty array of values. Each step of an aggregation copies its state, so
+    the numbers at which blocks of items begin come first, and values are gathered within a block only. The cost
+    of a text with very many items stays in proportion to them.
+    """
+    def add(state: Column, item: Column) -> Column:
+        number, value = step(state["at"], item)
+        return F.struct(number.alias("at"), F.when(value.isNull(), state["out"])
+                        .otherwise(F.concat(state["out"], F.array(value))).alias("out"))
+
+    def values(block: Column, at: Column) -> Column:
+        found = F.aggregate(block, F.struct(at.alias("at"), none.alias("out")), add, lambda state: state["out"])
+        return F.coalesce(found, none)  # the last number begins no block
+
+    def whole(all_items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda at: F.slice(all_items, at, BLOCK))
+        numbers = F.aggregate(blocks, F.array(F.lit(0)), lambda known, block: F.concat(known, F.array(
+            F.aggregate(block, F.element_at(known, -1), lambda at, item: step(at, item)[0]))))
+        return F.flatten(F.zip_with(blocks, numbers, values))
+
+    # Bound to a name by the outer transform, the items are computed once and not for each block.
+    return F.get(F.transform(F.array(F.transform(items, lambda x: x)), whole), F.lit(0))
+
+
 def _found(text: Column, rule: Rule, rank: int) -> Column:
     """Array of [start, rank, kind, end] of the rule's matches, leftmost first and without overlaps."""
     pattern = F.lit(rule.pattern)
@@ -119,16 +151,13 @@ def _found(text: Column, rule: Rule, rank: int) -> Column:
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["before"])
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        counts = F.length(part["value"]) >= rule.least
-        return F.struct(F.coalesce(end, state["at"]).alias("at"),
-                        F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.coalesce(end, at), F.when(F.length(part["value"]) >= rule.least, span)
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+    return F.when(F.regexp_like(text, pattern), _running(parts, none, place)).otherwise(none)
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_RULES) -> DataFrame:
@@ -151,16 +180,32 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each stretch of secrets replaced by a mark."""
-    def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    """The text with each stretch of secrets replaced by a mark.
+
+    ``spans`` are sorted by start. A place in a text is found by counting from its start, so the text is
+    cut into short pieces once, and what stays between two stretches is put together from these.
+    """
+    def apart(at: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.struct(at.alias("from"), span["start"].alias("to"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, kept)
+
+    def masked(pieces: Column) -> Column:
+        def between(a: Column, b: Column) -> Column:
+            first, last = (F.floor(x / PIECE).cast("int") for x in (a, b))
+            head = F.coalesce(F.get(pieces, first), F.lit(""))
+            tail = F.substring(F.coalesce(F.get(pieces, last), F.lit("")), F.lit(1), b % PIECE)
+            inner = F.when(last > first + 1, F.array_join(F.transform(
+                F.sequence(first + 1, last - 1), lambda i: F.get(pieces, i)), "")).otherwise("")
+            return F.when(first == last, F.substring(head, a % PIECE + 1, b - a)).otherwise(
+                F.concat(F.substring(head, a % PIECE + 1, F.lit(PIECE)), inner, tail))
+
+        end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
+        ends = F.concat(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(end))
+        none = F.array().cast("array<struct<from:int,to:int>>")
+        return F.array_join(F.transform(_running(ends, none, apart), lambda k: between(k["from"], k["to"])), mark)
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(F.get(F.transform(F.array(cut), masked), F.lit(0)))
 
 
 def _listed(spans: Column) -> Column:
