@@ -86,13 +86,16 @@ IN_DEGREE_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
 
 def in_degrees_stream(spark: SparkSession, landing: str, members: DataFrame, out: str,
                       available_now: bool = True, files_per_batch: int = 1):
-    """Incoming links per member from distinct (src, dst) pairs with both ends members."""
+    """Incoming links per member from distinct (src, dst) pairs with both ends members.
+
+    Links are counted before their targets are checked, so a member with very many links is one row of that join.
+    """
     links = read_landing(spark, landing, "friendships", files_per_batch)
     ids = members.select(F.col("user_id").alias("id")).distinct()
     known = (links.select("src", "dst").dropDuplicates(["src", "dst"])
-             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    counts = known.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi"))
+    counts = (known.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+              .join(ids, "id", "left_semi"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(f"{out}/in_degrees"))
     return _run(writer, f"{out}/_checkpoint/in_degrees", available_now, "in_degrees")
 

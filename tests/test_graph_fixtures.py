@@ -12,6 +12,7 @@ from graphreach.operators import graph as gr
 from graphreach.operators import influence as inf
 from graphreach.operators import reach
 from graphreach.operators.girvan_newman import girvan_newman_rounds
+from graphreach.operators.iterate import RoundStore
 from graphreach.operators.pagerank import edge_list_pagerank, pagerank, top_ranked
 
 CYCLIC = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 1), (2, 1)]
@@ -67,11 +68,23 @@ def test_pagerank_acyclic_matches_recorded_ranks(spark, scratch):
         assert ranks[k] == pytest.approx(v, abs=1e-12)
 
 
-def test_pagerank_resumes_after_a_stop(spark, scratch):
+def test_pagerank_resumes_after_a_stop(spark, scratch, monkeypatch):
     g = gr.build_graph(edges_df(spark, CYCLIC))
-    pagerank(g, f"{scratch}/a", iterations=4)
-    resumed = as_dict(pagerank(g, f"{scratch}/a", iterations=10), "id", "pagerank")
-    fresh = as_dict(pagerank(g, f"{scratch}/b", iterations=10), "id", "pagerank")
+    fresh = as_dict(pagerank(g, f"{scratch}/b"), "id", "pagerank")
+    save, saved = RoundStore.save, []
+
+    def save_until_stopped(store, k, ranks):
+        if k == 5 and saved == [0, 1, 2, 3, 4]:
+            saved.append("stopped")
+            raise InterruptedError
+        saved.append(k)
+        return save(store, k, ranks)
+
+    monkeypatch.setattr(RoundStore, "save", save_until_stopped)
+    with pytest.raises(InterruptedError):
+        pagerank(g, f"{scratch}/a")
+    resumed = as_dict(pagerank(g, f"{scratch}/a"), "id", "pagerank")
+    assert saved == [0, 1, 2, 3, 4, "stopped", 5, 6, 7, 8, 9, 10]
     assert resumed == pytest.approx(fresh)
 
 
