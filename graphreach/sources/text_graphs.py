@@ -38,9 +38,9 @@ def parse_link_lines(lines: DataFrame, col: str = "line") -> DataFrame:
             .select(F.get("t", 0).alias("src"), F.get("t", 1).alias("dst")))
 
 
-def rejected_link_lines(lines: DataFrame, col: str = "line") -> DataFrame:
-    """[line, reason] of the lines that hold no link."""
-    tok = lines.select(F.col(col).alias("line"), _line_reason(_tokens(F.col(col))).alias("reason"))
+def rejected_link_lines(lines: DataFrame, col: str = "line", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """[line, reason] of the lines that hold no link, after the columns to ``keep``."""
+    tok = lines.select(*keep, F.col(col).alias("line"), _line_reason(_tokens(F.col(col))).alias("reason"))
     return tok.filter(F.col("reason").isNotNull())
 
 
