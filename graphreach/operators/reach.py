@@ -2,11 +2,9 @@
 
 A two-hop walk is a pair of edges a -> b -> c; b and c may equal a. Counting
 walks never expands them: the walks from a are the sum of outdeg(b) over its
-edges a -> b. Distinct ends of all vertices are held as sets of bits, which
-merge before they are shuffled. For seeds, a semi-join before the second hop
-sees to it that only their walks are expanded; the (a, c) pairs are then
-de-duplicated and counted. Both joins on b deal the links of a hub over many
-tasks.
+edges a -> b. Distinct ends are counted in blocks of starts and ends, which
+copies links and never shuffles walks. For seeds, a semi-join before that
+leaves only the links of their walks.
 
 ``approx_two_hop_reach`` avoids the pair expansion altogether: every vertex
 keeps a HyperLogLog sketch of its out-neighbours, and a's estimate is the
@@ -19,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import run_folder, shuffle_partitions
 from .graph import Graph, out_degrees
 from .hub_join import hub_join
-from .reach_sets import numbered_links, set_sizes, two_hop_sets
+from .iterate import materialize
+from .link_blocks import end_counts
+from .reach_sets import numbered_links
 
 
 def two_hop_path_count(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
@@ -56,31 +56,28 @@ def two_hop_pairs(g: Graph, starts: DataFrame | None = None, ends: DataFrame | N
     return two_hop_walks(g, starts, ends).select("a", "c").distinct()
 
 
-def _sizes_by_id(numbers: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    return (numbers.join(set_sizes(sets), F.col("number") == F.col("a"), "left")
+def _distinct_ends(g: Graph, seeds: DataFrame | None, name: str, backward: bool = False) -> DataFrame:
+    """[id, name]: distinct ends of the two-hop walks from each vertex (or seed), or distinct starts of those into it."""
+    spark = g.vertices.sparkSession
+    numbers, links = numbered_links(g)
+    links = links.select(F.col("b").alias("a"), F.col("a").alias("b")) if backward else links
+    first = links = materialize(spark, links, f"{run_folder(spark, 'two-hops')}/links")
+    if seeds is not None:
+        numbers = seeds.select("id").distinct().join(numbers, "id", "left")
+        first = links.join(numbers.select(F.col("number").alias("a")), "a", "left_semi").select("a", "b")
+    sizes = end_counts(first, links.select(F.col("a").alias("b"), F.col("b").alias("c")), links.count())
+    return (numbers.join(sizes, F.col("number") == F.col("a"), "left")
             .select("id", F.coalesce("size", F.lit(0).cast("long")).alias(name)))
 
 
 def two_hop_reach(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """[id, reach]: distinct two-hop ends of each vertex (or seed), 0 when none."""
-    if seeds is None:
-        numbers, links = numbered_links(g)
-        return _sizes_by_id(numbers, two_hop_sets(links), "reach")
-    starts = seeds.select("id").distinct()
-    counts = two_hop_pairs(g, starts=starts).groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
-    return (starts.join(counts, "id", "left")
-            .select("id", F.coalesce(F.col("reach"), F.lit(0)).cast("long").alias("reach")))
+    return _distinct_ends(g, seeds, "reach")
 
 
 def two_hop_audience(g: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """[id, audience]: distinct starts of two-hop walks into each vertex (or seed), 0 when none."""
-    if seeds is None:
-        numbers, links = numbered_links(g)
-        return _sizes_by_id(numbers, two_hop_sets(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "audience")
-    targets = seeds.select("id").distinct()
-    counts = two_hop_pairs(g, ends=targets).groupBy(F.col("c").alias("id")).agg(F.count(F.lit(1)).alias("audience"))
-    return (targets.join(counts, "id", "left")
-            .select("id", F.coalesce(F.col("audience"), F.lit(0)).cast("long").alias("audience")))
+    return _distinct_ends(g, seeds, "audience", backward=True)
 
 
 def walks_and_reach(g: Graph, seeds: DataFrame) -> DataFrame:
