@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from graphreach.operators import link_blocks
+from graphreach.operators.graph import Graph
 from graphreach.operators.link_blocks import end_counts, walk_ends
+from graphreach.operators.reach import two_hop_audience
 
 
 def _links(seed: int, n: int = 80) -> list[tuple[int, int]]:
@@ -48,3 +50,13 @@ def test_counts_over_several_blocks_equal_all_walks(spark, monkeypatch):
     for a, _ in _ways(links):
         expected[a] = expected.get(a, 0) + 1
     assert dict(map(tuple, counts.collect())) == expected
+
+
+def test_audience_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "LINKS_TOGETHER", 60)
+    links = _links(6, 40)
+    ids = spark.createDataFrame([(f"{v:03d}",) for v in range(40)], "id string")
+    g = Graph(ids, spark.createDataFrame([(f"{a:03d}", f"{b:03d}") for a, b in links], "src string, dst string"))
+    pairs = _ways(links)
+    expected = {f"{v:03d}": sum(c == v for _, c in pairs) for v in range(40)}
+    assert dict(map(tuple, two_hop_audience(g).collect())) == expected
