@@ -11,7 +11,7 @@ import pytest
 from graphreach.operators import link_blocks
 from graphreach.operators.graph import Graph
 from graphreach.operators.link_blocks import end_counts, walk_ends
-from graphreach.operators.reach import two_hop_audience
+from graphreach.operators.reach import two_hop_audience, two_hop_reach
 
 
 def _links(seed: int, n: int = 80) -> list[tuple[int, int]]:
@@ -60,3 +60,13 @@ def test_audience_over_several_blocks(spark, monkeypatch):
     pairs = _ways(links)
     expected = {f"{v:03d}": sum(c == v for _, c in pairs) for v in range(40)}
     assert dict(map(tuple, two_hop_audience(g).collect())) == expected
+
+
+def test_reach_of_a_few_vertices_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "LINKS_TOGETHER", 60)
+    links = _links(6, 40)
+    ids = spark.createDataFrame([(f"{v:03d}",) for v in range(40)], "id string")
+    g = Graph(ids, spark.createDataFrame([(f"{a:03d}", f"{b:03d}") for a, b in links], "src string, dst string"))
+    pairs = _ways(links)
+    expected = {f"{v:03d}": sum(a == v for a, _ in pairs) for v in range(5)}
+    assert dict(map(tuple, two_hop_reach(g, ids.filter("id < '005'")).collect())) == expected
