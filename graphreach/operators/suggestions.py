@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_folder
 from .graph import Graph
 from .hub_join import hub_join
+from .iterate import materialize
+from .link_blocks import by_blocks, walk_ends
 from .reach_sets import numbered_links
 from .sequence import number_rows
 
@@ -20,15 +25,34 @@ def best_rows(df: DataFrame, key: str, order: list[Column], most: int) -> DataFr
     return df.withColumn("rank", F.row_number().over(by)).filter(F.col("rank") <= most)
 
 
+def _best_ends(first: pd.DataFrame, second: pd.DataFrame, most: int) -> pd.DataFrame:
+    """[a, c, via]: for each a, the ends of its walks with the most ways there, other than itself and what it links to."""
+    span = 1 + max(first["b"].max(), second["c"].max()) if len(first) and len(second) else 1
+    linked = np.sort(first["a"].to_numpy() * span + first["b"].to_numpy())
+    parts = [np.zeros((3, 0), np.int64)]
+    for a, c, via in walk_ends(first, second):
+        keys = a * span + c
+        new = (linked[np.minimum(np.searchsorted(linked, keys), len(linked) - 1)] != keys) & (a != c)
+        if new.sum() > most and a[0] == a[-1]:
+            new &= via >= np.partition(via[new], -most)[-most]
+        a, c, via = a[new], c[new], via[new]
+        order = np.lexsort((c, -via, a))
+        a, c, via = a[order], c[order], via[order]
+        kept = np.arange(len(a)) - np.searchsorted(a, a) < most
+        parts.append(np.stack((a[kept], c[kept], via[kept])))
+    return pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["a", "c", "via"])
+
+
 def suggested_links(g: Graph, most: int = 10) -> DataFrame:
     """[id, rank, suggested, via]: the vertices most linked to by those that a vertex links to.
 
     ``via`` counts the vertices between. A vertex is never suggested itself nor what it links to already; the smaller id wins a tie.
     """
+    spark = g.vertices.sparkSession
     numbers, links = numbered_links(g)
-    walks = hub_join(links, links.select(F.col("a").alias("b"), F.col("b").alias("c")), "b")
-    via = walks.filter("a != c").groupBy("a", "c").agg(F.count(F.lit(1)).alias("via"))
-    new = via.join(links.withColumnRenamed("b", "c"), ["a", "c"], "left_anti")
+    links = materialize(spark, links, f"{run_folder(spark, 'suggestions')}/links")
+    new = by_blocks(links, links.select(F.col("a").alias("b"), F.col("b").alias("c")),
+                    lambda first, second: _best_ends(first, second, most), "a long, c long, via long", links.count())
     name = lambda end, new: numbers.select(F.col("number").alias(end), F.col("id").alias(new))
     return (best_rows(new, "a", [F.desc("via"), F.asc("c")], most)
             .join(name("a", "id"), "a").join(name("c", "suggested"), "c").select("id", "rank", "suggested", "via"))

@@ -12,6 +12,7 @@ from graphreach.operators import link_blocks
 from graphreach.operators.graph import Graph
 from graphreach.operators.link_blocks import end_counts, walk_ends
 from graphreach.operators.reach import two_hop_audience, two_hop_reach
+from graphreach.operators.suggestions import suggested_links
 
 
 def _links(seed: int, n: int = 80) -> list[tuple[int, int]]:
@@ -70,3 +71,14 @@ def test_reach_of_a_few_vertices_over_several_blocks(spark, monkeypatch):
     pairs = _ways(links)
     expected = {f"{v:03d}": sum(a == v for a, _ in pairs) for v in range(5)}
     assert dict(map(tuple, two_hop_reach(g, ids.filter("id < '005'")).collect())) == expected
+
+
+def test_suggestions_equal_a_plain_loop(spark):
+    links = _links(4, 60)
+    g = Graph(spark.createDataFrame([(f"{v:03d}",) for v in range(60)], "id string"),
+              spark.createDataFrame([(f"{a:03d}", f"{b:03d}") for a, b in links], "src string, dst string"))
+    expected = []
+    for a in range(60):
+        new = sorted((-n, c) for (x, c), n in _ways(links).items() if x == a and c != a and (a, c) not in set(links))
+        expected += [(f"{a:03d}", k, f"{c:03d}", -n) for k, (n, c) in enumerate(new[:10], 1)]
+    assert sorted(map(tuple, suggested_links(g).collect())) == expected
