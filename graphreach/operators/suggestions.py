@@ -89,9 +89,13 @@ def later_followers(g: Graph, reviews: DataFrame) -> DataFrame:
     """
     first = reviews.groupBy("business_id", "user_id").agg(F.min("created_at").alias("at"))
     follows = g.edges.filter("src != dst").select(F.col("src").alias("follower"), F.col("dst").alias("user_id"))
-    pairs = hub_join(first, follows, "user_id")
     theirs = first.select("business_id", F.col("user_id").alias("follower"), F.col("at").alias("their_at"))
-    later = (pairs.join(theirs, ["business_id", "follower"]).filter("their_at > at")
+    count = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
+    links = follows.join(count, "user_id").join(count.select(F.col("user_id").alias("follower"), F.col("own").alias("their")), "follower")
+    # Of both ends of a link, the one with fewer reviews is looked up in the other's.
+    by_user = hub_join(first, links.filter("own < their").select("user_id", "follower"), "user_id").join(theirs, ["business_id", "follower"])
+    by_follower = hub_join(theirs, links.filter("own >= their").select("user_id", "follower"), "follower").join(first, ["business_id", "user_id"])
+    later = (by_user.unionByName(by_follower).filter("their_at > at")
              .groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("later")))
     followers = follows.groupBy("user_id").agg(F.count(F.lit(1)).alias("followers"))
     return later.join(followers, "user_id").select("business_id", "user_id", "followers", "later")

@@ -12,7 +12,7 @@ from graphreach.operators import link_blocks
 from graphreach.operators.graph import Graph
 from graphreach.operators.link_blocks import end_counts, walk_ends
 from graphreach.operators.reach import two_hop_audience, two_hop_reach
-from graphreach.operators.suggestions import suggested_links
+from graphreach.operators.suggestions import later_followers, suggested_links
 
 
 def _links(seed: int, n: int = 80) -> list[tuple[int, int]]:
@@ -82,3 +82,16 @@ def test_suggestions_equal_a_plain_loop(spark):
         new = sorted((-n, c) for (x, c), n in _ways(links).items() if x == a and c != a and (a, c) not in set(links))
         expected += [(f"{a:03d}", k, f"{c:03d}", -n) for k, (n, c) in enumerate(new[:10], 1)]
     assert sorted(map(tuple, suggested_links(g).collect())) == expected
+
+
+def test_later_followers_equal_a_plain_loop(spark):
+    links = _links(4, 60)
+    g = Graph(spark.createDataFrame([(f"{v:03d}",) for v in range(60)], "id string"),
+              spark.createDataFrame([(f"{a:03d}", f"{b:03d}") for a, b in links], "src string, dst string"))
+    draw = random.Random(5)
+    first = {(f"b{draw.randrange(8)}", v): draw.randrange(9) for v in range(60) for _ in range(1 + 5 * (v % 7 == 0))}
+    reviews = spark.createDataFrame([(b, f"{v:03d}", t) for (b, v), t in first.items()], "business_id string, user_id string, created_at int")
+    followers = lambda v: [a for a, b in links if b == v and a != v]
+    later = {(b, f"{v:03d}", len(followers(v)), n) for (b, v), t in first.items()
+             if (n := sum(first.get((b, a), -1) > t for a in followers(v)))}
+    assert set(map(tuple, later_followers(g, reviews).collect())) == later
