@@ -2,6 +2,7 @@
 
 Vertices are numbered once, and a set of them is kept as rows [word, bits] of 64 vertices each. Sets are merged by a
 bitwise or before they are shuffled. A sparse set takes no more rows than it has members, a dense one a 64th of that.
+Sets are only made for a few candidates; what all vertices add is counted without them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from .graph import Graph
 from .hub_join import ROWS_TOGETHER, hub_join
 from .iterate import materialize
+from .link_blocks import end_counts
 from .sequence import number_rows
 
 #: Candidates whose sets are held ready, and how many of them are counted anew at a time.
@@ -27,17 +29,16 @@ def numbered_links(g: Graph) -> tuple[DataFrame, DataFrame]:
     return numbers, g.edges.join(ends("src", "a"), "src").join(ends("dst", "b"), "dst").select("a", "b")
 
 
-def two_hop_sets(links: DataFrame, rows_together: int = ROWS_TOGETHER) -> DataFrame:
-    """[a, word, bits]: the ends of all walks a -> b -> c, with vertex c as bit c mod 64 of word c / 64."""
+def two_hop_sets(links: DataFrame, rows_together: int = ROWS_TOGETHER, starts: list[int] | None = None) -> DataFrame:
+    """[a, word, bits]: the ends of all walks a -> b -> c, with vertex c as bit c mod 64 of word c / 64.
+
+    ``starts`` limits the sets to those of a few vertices.
+    """
+    first = links if starts is None else links.filter(F.col("a").isin(starts))
     second = (links.select(F.col("a").alias("b"), F.expr("b div 64").alias("word"),
                            F.expr("shiftleft(1L, cast(b % 64 as int))").alias("bit"))
               .groupBy("b", "word").agg(F.bit_or("bit").alias("bits")))
-    return hub_join(links, second, "b", rows_together).groupBy("a", "word").agg(F.bit_or("bits").alias("bits"))
-
-
-def set_sizes(sets: DataFrame) -> DataFrame:
-    """[a, size] of the sets that are not empty."""
-    return sets.groupBy("a").agg(F.sum(F.bit_count("bits")).cast("long").alias("size"))
+    return hub_join(first, second, "b", rows_together).groupBy("a", "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CANDIDATES) -> list[tuple[int, str, int, int]]:
@@ -51,14 +52,22 @@ def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CAND
     spark = g.vertices.sparkSession
     numbers, links = numbered_links(g)
     numbers = materialize(spark, numbers, f"{state_folder}/numbers")
-    sets = materialize(spark, two_hop_sets(links), f"{state_folder}/sets")
-    none = sets.select("word", F.col("bits").alias("known")).limit(0)
+    links = materialize(spark, links, f"{state_folder}/links")
+    most = links.count()
+    none = spark.createDataFrame([], "word long, known long")
     union = lambda df: df.groupBy("word").agg(F.bit_or("known").alias("known"))
 
     def adds(of: DataFrame, known: DataFrame) -> DataFrame:
         left = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
         return of.join(known, "word", "left").groupBy("a").agg(F.sum(F.bit_count(left)).cast("long").alias("adds"))
 
+    def all_add(known: DataFrame) -> DataFrame:
+        """[a, adds] of all vertices that reach anyone who is not known."""
+        ends = links.select(F.col("a").alias("b"), F.col("b").alias("c"), F.expr("b div 64").alias("word"))
+        bit = F.expr("shiftleft(1L, cast(c % 64 as int))")
+        new = ends.join(known, "word", "left").filter(F.coalesce("known", F.lit(0).cast("long")).bitwiseAND(bit) == 0)
+        return end_counts(links, new.select("b", "c"), most).withColumnRenamed("size", "adds")
+
     chosen: list[tuple[int, int]] = []
     known, ready, since = none, None, []  # the union of earlier sets, the candidates' sets, and the picks since then
     bounds: dict[int, int] = {}
@@ -73,11 +82,11 @@ def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CAND
                 known = materialize(spark, union(known.union(newest)), f"{state_folder}/known-{len(chosen):05d}")
             if ready is not None:
                 ready.unpersist()
-            found = adds(sets, known).filter("adds > 0").orderBy(F.desc("adds"), "a").limit(candidates + 1).collect()
+            found = all_add(known).orderBy(F.desc("adds"), "a").limit(candidates + 1).collect()
             outside = (-found[-1]["adds"], found[-1]["a"]) if len(found) > candidates else None
             bounds = {r["a"]: r["adds"] for r in found[:candidates]}
             fresh, since = set(bounds), []
-            ready = sets.filter(F.col("a").isin(list(bounds))).persist()
+            ready = two_hop_sets(links, starts=list(bounds)).persist()
         elif best is None or bounds[best] == 0:
             break
         elif best in fresh:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from graphreach.operators import reach_sets
 from graphreach.operators.graph import Graph
 from graphreach.operators.hub_join import hub_join
 from graphreach.operators.reach import two_hop_audience, two_hop_reach
@@ -76,3 +77,16 @@ def test_cover_ends_when_nobody_adds_anyone(spark, scratch):
     links = {("a", "b"), ("b", "c"), ("b", "a"), ("d", "b")}
     assert widest_cover(_graph(spark, "abcd", links), 50, f"{scratch}/1") == [(1, "a", 2, 2), (2, "b", 1, 3)]
     assert widest_cover(_graph(spark, "ab", {("a", "b")}), 50, f"{scratch}/2") == []
+
+
+def test_cover_makes_sets_of_candidates_only(spark, scratch, monkeypatch):
+    made, sets = [], reach_sets.two_hop_sets
+
+    def noted(links, rows_together=4096, starts=None):
+        made.append(starts)
+        return sets(links, rows_together, starts)
+
+    monkeypatch.setattr(reach_sets, "two_hop_sets", noted)
+    ids, links = _random_graph(6, 60)
+    assert len(widest_cover(_graph(spark, ids, links), 2, scratch, 8)) == 2
+    assert made and all(starts is not None and len(starts) <= 8 for starts in made)
