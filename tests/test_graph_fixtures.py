@@ -161,6 +161,12 @@ def test_batched_betweenness_equals_single_batch(spark, scratch):
         as_dict(three.withColumn("k", F.struct("src", "dst")), "k", "betweenness"))
 
 
+def test_betweenness_sends_no_table_through_the_driver(spark, scratch):
+    vertices, edges = keyed(spark, LADDER, 6)
+    scores, _ = cm.brandes(vertices, edges, scratch)
+    assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def _adj(pairs, n):
     a = np.zeros((n, n), dtype=np.int64)
     for x, y in pairs:
