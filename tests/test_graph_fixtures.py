@@ -163,8 +163,8 @@ def test_batched_betweenness_equals_single_batch(spark, scratch):
 
 def test_betweenness_sends_no_table_through_the_driver(spark, scratch):
     vertices, edges = keyed(spark, LADDER, 6)
-    scores, _ = cm.brandes(vertices, edges, scratch)
-    assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
+    for scores in cm.brandes(vertices, edges, scratch):
+        assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
 
 
 def _adj(pairs, n):
