@@ -167,6 +167,14 @@ def test_betweenness_sends_no_table_through_the_driver(spark, scratch):
         assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
 
 
+def test_top_edges_join_shuffled_scores(spark, scratch):
+    vertices, edges = keyed(spark, LADDER, 6)
+    _, scores = cm.brandes(vertices, edges, scratch)
+    plan = cm.max_betweenness_edges(scores)._jdf.queryExecution().executedPlan().toString()
+    # Only the best score of each graph may be sent to every task.
+    assert plan.count("BroadcastHashJoin") <= 1 and "SortMergeJoin" in plan
+
+
 def _adj(pairs, n):
     a = np.zeros((n, n), dtype=np.int64)
     for x, y in pairs:
