@@ -175,6 +175,15 @@ def test_top_edges_join_shuffled_scores(spark, scratch):
     assert plan.count("BroadcastHashJoin") <= 1 and "SortMergeJoin" in plan
 
 
+def test_vertex_scores_alone_equal_those_with_edge_scores(spark, scratch):
+    vertices, edges = keyed(spark, FAN + [(6, 7)], 8)
+    sources = spark.createDataFrame([(vertices.first()["g"], s) for s in (1, 4, 6, 8)], "g string, s int")
+    both, _ = cm.brandes(vertices, edges, f"{scratch}/both", sources)
+    alone, none = cm.brandes(vertices, edges, f"{scratch}/alone", sources, score_edges=False)
+    assert none is None
+    assert as_dict(alone, "v", "betweenness") == pytest.approx(as_dict(both, "v", "betweenness"))
+
+
 def _adj(pairs, n):
     a = np.zeros((n, n), dtype=np.int64)
     for x, y in pairs:
