@@ -59,7 +59,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     batch = F.pmod(F.xxhash64("item_id", "shift"), F.coalesce("n_batches", F.lit(1)))
     batches = (hits.join(small_side(crowded, BROADCAST_ROWS), "doc_id", "left").groupBy("doc_id", batch.alias("batch"))
                .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("hits")))
-    hashed = docs.join(small_side(saved(batches, "benchmark-batches"), BROADCAST_ROWS // 100), "doc_id").select(
+    batches = saved(batches, "benchmark-batches")
+    # Only texts with hits go on to the join, which shuffles them once their hits are many.
+    hit = docs.join(small_side(batches.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_semi")
+    hashed = hit.join(small_side(batches, BROADCAST_ROWS // 100), "doc_id").select(
         "doc_id", "hits", word_hashes(F.col("text")).alias("doc_hashes"))
     # Negative places are before the document's start and equal nothing.
     beside = lambda hit: F.transform(F.sequence(hit["shift"], hit["shift"] + hit["item_words"] - 1), lambda at: F.get(
