@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import suggestions
-from ..operators.keywords import keywords
+from ..operators.keywords import TEXTS_TOGETHER, keywords
 from ..operators.reach_sets import widest_cover
-from ..session import run_folder
+from ..session import partitions_for, run_folder
 from ..sources.tables import read_table
 from .friends import FriendNetwork
 
@@ -43,6 +43,7 @@ def review_influence(spark: SparkSession, folder: str) -> DataFrame:
 def business_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words that set each business's reviews apart from those of other businesses."""
     reviews = read_table(spark, folder, "business_reviews").select("review_id", "business_id", "text")
+    reviews = reviews.repartition(partitions_for(reviews, TEXTS_TOGETHER), "review_id")
     texts = reviews.dropDuplicates(["review_id"]).select(F.col("business_id").alias("group"), "text")
     return keywords(texts, run_folder(spark, "keywords")).select(
         F.col("group").alias("business_id"), "rank", "word", F.col("texts").alias("reviews"), "score")
