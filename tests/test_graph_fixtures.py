@@ -171,8 +171,8 @@ def test_top_edges_join_shuffled_scores(spark, scratch):
     vertices, edges = keyed(spark, LADDER, 6)
     _, scores = cm.brandes(vertices, edges, scratch)
     plan = cm.max_betweenness_edges(scores)._jdf.queryExecution().executedPlan().toString()
-    # Only the best score of each graph may be sent to every task.
     assert plan.count("BroadcastHashJoin") <= 1 and "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
 
 
 def test_vertex_scores_alone_equal_those_with_edge_scores(spark, scratch):
