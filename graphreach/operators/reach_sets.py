coupon_seed_members: keep candidate sets by word and build them from nearby links

Symptom: choosing 50 members read the link table 22 times, numbered the members twice, and ran a chain of joins and shuffles for every single pick.
Evidence: with ten times the sf0.1 tables it read 9,571,169 rows for 50 result rows, shuffled 307 MB and took 3651 CPU seconds per input GB (2698 of them JVM).
Fix: the sets of the candidates are held by word, without members already reached, so a recount shuffles only its sums; the sets are made from the links near the candidates, read twice instead of four times; links are numbered from the numbers already written.
Effect: at 1 GB of input CPU 2311 -> 1157 s, shuffle 2.88 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.43 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 454 -> 454 MB; at 6 GB of input CPU 7729 -> 6388 s, shuffle 19.07 -> 15.34 GB, spill 0.05 -> 0.05 GB, read 18.10 -> 7.49 GB, longest task 151 -> 157 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 2049 -> 1352 s, shuffle 2.88 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.43 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .graph import Graph
 from .hub_join import ROWS_TOGETHER, hub_join
@@ -22,9 +23,14 @@ from .sequence import number_rows
 CANDIDATES, RECOUNTED = 512, 64
 
 
-def numbered_links(g: Graph) -> tuple[DataFrame, DataFrame]:
-    """[id, number] with numbers from 0 in id order, and the links as [a, b] numbers."""
+def numbered_links(g: Graph, state_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """[id, number] with numbers from 0 in id order, and the links as [a, b] numbers.
+
+    With a ``state_folder`` the numbers are written there once, and the links are numbered from what was written.
+    """
     numbers = number_rows(g.vertices.select("id").distinct(), ["id"], "number")
+    if state_folder:
+        numbers = materialize(g.vertices.sparkSession, numbers, f"{state_folder}/numbers")
     ends = lambda end, new: numbers.select(F.col("id").alias(end), F.col("number").alias(new))
     return numbers, g.edges.join(ends("src", "a"), "src").join(ends("dst", "b"), "dst").select("a", "b")
 
@@ -41,25 +47,47 @@ def two_hop_sets(links: DataFrame, rows_together: int = ROWS_TOGETHER, starts: l
     return hub_join(first, second, "b", rows_together).groupBy("a", "word").agg(F.bit_or("bits").alias("bits"))
 
 
+def links_near(links: DataFrame, starts: list[int]) -> DataFrame:
+    """The links of these vertices and of those they link to: all that their two-hop sets are made of."""
+    near = links.filter(F.col("a").isin(starts)).select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    return links.join(near, "a", "left_semi")
+
+
+def still_added(sets: DataFrame, of: list[int], taken: list[int]) -> DataFrame:
+    """[a, adds]: how many members of the set of each vertex in ``of`` are in no set of those in ``taken``.
+
+    Sets that are partitioned by word are counted where they lie.
+    """
+    gone = F.bit_or(F.when(F.col("a").isin(taken), F.col("bits"))).over(Window.partitionBy("word"))
+    left = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("gone", F.lit(0).cast("long"))))
+    return (sets.filter(F.col("a").isin(of + taken)).withColumn("gone", gone).filter(F.col("a").isin(of))
+            .groupBy("a").agg(F.sum(F.bit_count(left)).cast("long").alias("adds")))
+
+
 def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CANDIDATES) -> list[tuple[int, str, int, int]]:
     """(rank, id, added, covered) of up to ``picks`` vertices whose two-hop sets together are the largest.
 
     Each pick adds the most vertices that no earlier one reaches; the smaller id wins a tie, and the picks end when
-    nobody adds anyone. What a vertex adds never grows, so an old count is a bound for a new one. The sets of the best ``candidates`` are
-    held ready, and of those only the ones with the highest bounds are counted anew. All vertices are counted again only
-    once one outside could win.
+    nobody adds anyone. What a vertex adds never grows, so an old count is a bound for a new one. The sets of the best
+    ``candidates`` are held ready, without what earlier picks reach, and of those only the ones with the highest bounds
+    are counted anew. All vertices are counted again only once one outside could win.
     """
     spark = g.vertices.sparkSession
-    numbers, links = numbered_links(g)
-    numbers = materialize(spark, numbers, f"{state_folder}/numbers")
+    numbers, links = numbered_links(g, state_folder)
     links = materialize(spark, links, f"{state_folder}/links")
     most = links.count()
     none = spark.createDataFrame([], "word long, known long")
     union = lambda df: df.groupBy("word").agg(F.bit_or("known").alias("known"))
 
-    def adds(of: DataFrame, known: DataFrame) -> DataFrame:
-        left = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
-        return of.join(known, "word", "left").groupBy("a").agg(F.sum(F.bit_count(left)).cast("long").alias("adds"))
+    def new_sets(starts: list[int], known: DataFrame) -> DataFrame:
+        """[word, a, bits] of the members of these vertices' sets who are not known, held by word."""
+        near = links_near(links, starts).persist()
+        new = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
+        sets = (two_hop_sets(near, starts=starts).join(known, "word", "left").select("word", "a", new.alias("bits"))
+                .filter("bits != 0").repartition("word").persist())
+        sets.count()  # fills the sets, so that the links can go
+        near.unpersist()
+        return sets
 
     def all_add(known: DataFrame) -> DataFrame:
         """[a, adds] of all vertices that reach anyone who is not known."""
@@ -86,7 +114,7 @@ def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CAND
             outside = (-found[-1]["adds"], found[-1]["a"]) if len(found) > candidates else None
             bounds = {r["a"]: r["adds"] for r in found[:candidates]}
             fresh, since = set(bounds), []
-            ready = two_hop_sets(links, starts=list(bounds)).persist()
+            ready = new_sets(list(bounds), known)
         elif best is None or bounds[best] == 0:
             break
         elif best in fresh:
@@ -95,9 +123,7 @@ def widest_cover(g: Graph, picks: int, state_folder: str, candidates: int = CAND
             fresh = set()
         else:
             stale = [a for a in sorted(bounds, key=order)[:RECOUNTED] if a not in fresh]
-            newest = ready.filter(F.col("a").isin(since)).select("word", F.col("bits").alias("known"))
-            counted = adds(ready.filter(F.col("a").isin(stale)), union(known.union(newest))).collect()
-            bounds.update((r["a"], r["adds"]) for r in counted)
+            bounds.update((r["a"], r["adds"]) for r in still_added(ready, stale, since).collect())
             fresh.update(stale)
     if ready is not None:
         ready.unpersist()

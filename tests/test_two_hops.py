@@ -11,7 +11,7 @@ from graphreach.operators import reach_sets
 from graphreach.operators.graph import Graph
 from graphreach.operators.hub_join import hub_join
 from graphreach.operators.reach import two_hop_audience, two_hop_reach
-from graphreach.operators.reach_sets import numbered_links, two_hop_sets, widest_cover
+from graphreach.operators.reach_sets import links_near, numbered_links, still_added, two_hop_sets, widest_cover
 
 
 def _random_graph(seed: int, n: int = 150) -> tuple[list[str], set[tuple[str, str]]]:
@@ -90,3 +90,31 @@ def test_cover_makes_sets_of_candidates_only(spark, scratch, monkeypatch):
     ids, links = _random_graph(6, 60)
     assert len(widest_cover(_graph(spark, ids, links), 2, scratch, 8)) == 2
     assert made and all(starts is not None and len(starts) <= 8 for starts in made)
+
+
+def test_sets_of_candidates_need_only_the_links_near_them(spark):
+    _, links = numbered_links(_graph(spark, *_random_graph(7)))
+    starts = [3, 5, 8]
+    near = links_near(links, starts)
+    assert near.count() < links.count()
+    expected = sorted(map(tuple, two_hop_sets(links).filter(F.col("a").isin(starts)).collect()))
+    assert expected and sorted(map(tuple, two_hop_sets(near, starts=starts).collect())) == expected
+
+
+def test_candidates_are_counted_anew_where_their_sets_lie(spark):
+    rows = [(0, 1, 0b0111), (1, 1, 0b0001), (0, 2, 0b0110), (0, 3, 0b1000), (1, 3, 0b0001), (0, 4, 0b0001), (2, 4, -1)]
+    sets = spark.createDataFrame(rows, "word long, a long, bits long").repartition(4, "word").persist()
+    sets.count()
+    counted = still_added(sets, [2, 3, 4], [1])
+    assert dict(map(tuple, counted.collect())) == {2: 0, 3: 1, 4: 64}
+    # Only the sums of each task are shuffled, not the sets.
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(word" not in plan
+    sets.unpersist()
+
+
+def test_cover_with_repeated_and_missing_ids(spark, scratch):
+    ids = ["a", "b", "c", "a", None, None, "d"]
+    links = [("a", "b"), ("a", "b"), ("b", "c"), ("b", "a"), ("d", "b"), (None, "a"), ("c", None)]
+    g = Graph(spark.createDataFrame([(v,) for v in ids], "id string"), spark.createDataFrame(links, "src string, dst string"))
+    assert widest_cover(g, 50, scratch) == [(1, "a", 2, 2), (2, "b", 1, 3)]
