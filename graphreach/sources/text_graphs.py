import_graph_files: parse lines and matrices without repeating the work for each check

Symptom: importing small graph files took thousands of CPU seconds per input GB, mostly in the JVM while parsing.
Evidence: Spark copied the parsed columns into every check: 22 splits of the text in the plan of the matrix edges and 34 in that of the malformed files, some of them run again for each matrix row. With ten times the sf0.1 tables it took 3702 CPU seconds per input GB, 2310 of them JVM.
Fix: the size is read from its own line, row counts come from the lines alone, and no check parses the whole text inside a loop over rows; tokens of a link line need no filter after the split. The plans have 7 and 10 splits now.
Effect: at 1 GB of input CPU 925 -> 912 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3965 -> 2758 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 194 -> 188 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1130 -> 871 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 73 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 _WHITE = r"[ \t\r\n]+"   # token separators of an edge-list line
 _BLANKS = r"[ \t]+"      # cell separators of a matrix row
-_LINE_BREAK = r"\r\n|\r|\n"
+_LINE_BREAK = r"[\r\n][ \t\r\n]*"  # with the blank lines after it
+_SIZE_LINE = r"^[ \t\r\n]*([0-9]{1,9})[ \t]*(?:[\r\n]|\z)"
+
+# Spark repeats a parsed column wherever a filter refers to it. So each check below uses the least parsed form that will
+# do, and none parses the whole text again for each of its rows.
 
 
 def _tokens(line: Column) -> Column:
-    return F.filter(F.split(line, _WHITE), lambda t: t != F.lit(""))
+    return F.split(F.trim(line, F.lit(" \t\r\n")), _WHITE)
 
 
-def _line_reason(tokens: Column) -> Column:
-    return (F.when(F.size(tokens) < 2, F.lit("fewer than two tokens"))
-            .when(F.get(tokens, 0).startswith("#"), F.lit("comment line")))
+def _line_reason(line: Column) -> Column:
+    return (F.when(F.size(_tokens(line)) < 2, F.lit("fewer than two tokens"))
+            .when(F.ltrim(line, F.lit(" \t\r\n")).startswith("#"), F.lit("comment line")))
 
 
 def parse_link_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -33,14 +37,13 @@ def parse_link_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     are ignored. Ids stay text, so ``0012`` and ``12`` differ. Repeated lines
     give repeated rows.
     """
-    tok = lines.select(_tokens(F.col(col)).alias("t"))
-    return (tok.filter(_line_reason(F.col("t")).isNull())
-            .select(F.get("t", 0).alias("src"), F.get("t", 1).alias("dst")))
+    tok = lines.filter(_line_reason(F.col(col)).isNull()).select(_tokens(F.col(col)).alias("t"))
+    return tok.select(F.get("t", 0).alias("src"), F.get("t", 1).alias("dst"))
 
 
 def rejected_link_lines(lines: DataFrame, col: str = "line", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """[line, reason] of the lines that hold no link, after the columns to ``keep``."""
-    tok = lines.select(*keep, F.col(col).alias("line"), _line_reason(_tokens(F.col(col))).alias("reason"))
+    tok = lines.select(*keep, F.col(col).alias("line"), _line_reason(F.col(col)).alias("reason"))
     return tok.filter(F.col("reason").isNotNull())
 
 
@@ -50,18 +53,17 @@ def read_edge_list(spark, uri: str) -> DataFrame:
 
 
 def _matrix_columns(body: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(body, _LINE_BREAK), lambda s: F.trim(s, F.lit(" \t")) != F.lit(""))
-    head = F.trim(F.get(lines, 0), F.lit(" \t"))
-    n = F.when(head.rlike("^[0-9]{1,9}$"), head.cast("int"))
-    rows = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+    n = F.regexp_extract(body, _SIZE_LINE, 1).try_cast("int")
+    lines = F.split(F.trim(body, F.lit(" \t\r\n")), _LINE_BREAK)
+    rows = F.filter(lines, lambda _, i: i > 0)
     cells = F.transform(rows, lambda r: F.split(F.trim(r, F.lit(" \t")), _BLANKS))
-    return {"n": n, "rows": rows, "cells": cells}
+    return {"n": n, "lines": lines, "cells": cells}
 
 
-def _matrix_reason(n: Column, cells: Column) -> Column:
+def _matrix_reason(n: Column, lines: Column, cells: Column) -> Column:
     return (F.when(n.isNull() | (n < 1), F.lit("size line is not a positive integer"))
-            .when(F.size(cells) != n, F.lit("row count differs from size"))
-            .when(~F.forall(cells, lambda r: F.size(r) == n), F.lit("row with wrong number of cells"))
+            .when(F.size(lines) - 1 != n, F.lit("row count differs from size"))
+            .when(F.array_distinct(F.transform(cells, F.size)) != F.array(n), F.lit("row with wrong number of cells"))
             .when(~F.forall(cells, lambda r: F.forall(r, lambda c: c.isin("0", "1"))),
                   F.lit("cell other than 0 or 1")))
 
@@ -69,14 +71,13 @@ def _matrix_reason(n: Column, cells: Column) -> Column:
 def parse_adjacency_matrices(files: DataFrame) -> DataFrame:
     """[file_name, n, cells] of well-formed matrix files; cells is ARRAY<ARRAY<STRING>>."""
     m = _matrix_columns(F.col("body"))
-    parsed = files.select("file_name", m["n"].alias("n"), m["cells"].alias("cells"))
-    return parsed.filter(_matrix_reason(F.col("n"), F.col("cells")).isNull())
+    return files.filter(_matrix_reason(**m).isNull()).select("file_name", m["n"].alias("n"), m["cells"].alias("cells"))
 
 
 def malformed_matrix_files(files: DataFrame) -> DataFrame:
     """[file_name, reason] of the files set aside as malformed."""
     m = _matrix_columns(F.col("body"))
-    return (files.select("file_name", _matrix_reason(m["n"], m["cells"]).alias("reason"))
+    return (files.select("file_name", _matrix_reason(**m).alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -63,6 +63,26 @@ def test_adjacency_files(spark):
     assert {(r.file_name, r.vertex) for r in tg.matrix_vertices(parsed).collect()} >= {("one", 1)}
 
 
+def test_a_missing_line_or_text(spark):
+    # Made-up texts, some missing, blank or oddly spaced on purpose.
+    lines = spark.createDataFrame([(None,), ("1 2",)], "line string")
+    assert {tuple(r) for r in tg.parse_link_lines(lines).collect()} == {(None, None), ("1", "2")}
+    assert tg.rejected_link_lines(lines).isEmpty()
+    files = spark.createDataFrame([("none", None), ("blank", " \n\r\n"), ("late", "\n \n 1 \n\n 0 \r"), ("late", "1\r0")],
+                                  "file_name string, body string")
+    assert [tuple(r) for r in tg.parse_adjacency_matrices(files).collect()] == [("late", 1, [["0"]])] * 2
+    assert {r.file_name for r in tg.malformed_matrix_files(files).collect()} == {"none", "blank"}
+
+
+def test_texts_are_not_parsed_again_for_each_check(spark):
+    splits = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+    lines = spark.createDataFrame([("1 2",)], "line string")
+    assert splits(tg.parse_link_lines(lines)) <= 2
+    files = matrix_files(spark)
+    # Rows and cells are split apart in each of the three checks and once more for the result.
+    assert splits(tg.parse_adjacency_matrices(files)) <= 7
+
+
 def _read_documents(folder):
     docs = []
     for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
